@@ -38,3 +38,10 @@ def is_valid_ip(addr: str | Column) -> Column:
     """True for a dotted IPv4 or standard IPv6 address text; NULL gives false."""
     a = F.col(addr) if isinstance(addr, str) else addr
     return F.coalesce(a.rlike(IPV4_PATTERN) | a.rlike(IPV6_PATTERN), F.lit(False))
+
+
+def sql_valid_ip(col: str) -> str:
+    """DuckDB text of ``is_valid_ip``."""
+    v4 = IPV4_PATTERN[1:-2]
+    v6 = IPV6_PATTERN[1:-2]
+    return f"coalesce(regexp_full_match({col}, '{v4}') OR regexp_full_match({col}, '{v6}'), false)"

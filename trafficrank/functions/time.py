@@ -44,3 +44,20 @@ def arrived_after_day(ts: str | Column, received_at: str | Column) -> Column:
     """True when ``received_at`` is at or after the UTC midnight ending ``ts``'s day."""
     next_midnight = (utc_day_number(ts).cast("long") + 1) * F.lit(MICROS_PER_DAY)
     return _micros(received_at) >= next_midnight
+
+
+def sql_pdate(ts: str) -> str:
+    """DuckDB text of the UTC yyyyMMdd of a timestamp column."""
+    return (
+        f"CAST(strftime(DATE '1970-01-01' + CAST(epoch_us({ts}) // {MICROS_PER_DAY} AS INTEGER), '%Y%m%d') AS INTEGER)"
+    )
+
+
+def sql_late(ts: str = "ts", received_at: str = "received_at") -> str:
+    """DuckDB text: arrival at or after the UTC midnight ending ts's day."""
+    return f"(epoch_us({received_at}) >= (epoch_us({ts}) // {MICROS_PER_DAY} + 1) * {MICROS_PER_DAY})"
+
+
+def sql_slot(ts: str = "ts") -> str:
+    """DuckDB text of the ten-minute slot of the UTC day."""
+    return f"CAST((epoch_us({ts}) % {MICROS_PER_DAY}) // {MICROS_PER_SLOT} AS INTEGER)"
