@@ -28,6 +28,7 @@ def batch_hour(received_at: str = "received_at"):
 
 
 def applied_batches(spark: SparkSession, store: str) -> set[int]:
+    """Batch hours recorded as applied in the store."""
     names = list_names(spark, f"{store.rstrip('/')}/_applied")
     return {int(n.split("=", 1)[1]) for n in names if n.startswith("hour=")}
 
