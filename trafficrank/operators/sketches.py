@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,16 +13,35 @@ from trafficrank.operators.rollups import LOG_COLUMNS
 CLIENT_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_clients(log: DataFrame, relative_error: float = 0.03) -> DataFrame:
-    """Per UTC day and name, a HyperLogLog++ estimate of distinct clients.
-
-    Each group keeps a fixed-size sketch (about 2 KB at 3% error) that
-    partial aggregation merges before the shuffle, and repeated rows cannot
-    change it.  Columns: pdate, fqdn, clients_est."""
-    rows = log.where(F.col("client_ip").isNotNull())
-    return rows.groupBy(utc_pdate("ts").alias("pdate"), "fqdn").agg(
-        F.approx_count_distinct("client_ip", relative_error).alias("clients_est")
+def approx_distinct_clients(log: DataFrame, k: int = 1000) -> DataFrame:
+    """Per UTC day and name, a bottom-k (KMV) estimate of distinct clients.
+
+    Each client address is hashed to 64 bits.  Per name only the k smallest
+    distinct hashes are kept: the rank filter lets Spark keep at most k
+    hashes per name inside every partition before the shuffle, so memory per
+    group is bounded however popular the name.  A name with fewer than k
+    distinct hashes gets its exact count; otherwise the estimate is
+    (k - 1) / U, U being the k-th smallest hash scaled to (0, 1), with a
+    relative standard error of about 1 / sqrt(k - 2) (3% at k = 1000;
+    Spark applies the per-partition limit for k up to
+    spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default).
+    Repeated rows cannot change it.  Columns: pdate, fqdn, clients_est."""
+    hashed = log.where(F.col("client_ip").isNotNull()).select(
+        utc_pdate("ts").alias("pdate"),
+        "fqdn",
+        F.xxhash64("client_ip").alias("h"),
+    )
+    w = Window.partitionBy("pdate", "fqdn").orderBy("h")
+    smallest = hashed.withColumn("r", F.dense_rank().over(w)).where(F.col("r") <= k)
+    # Signed 64-bit hash to a fraction in (0, 1).
+    unit = (F.col("h").cast("double") + F.lit(2.0**63) + F.lit(1.0)) / F.lit(2.0**64)
+    per_name = smallest.groupBy("pdate", "fqdn").agg(
+        F.count_distinct("h").alias("n"), F.max(unit).alias("u")
+    )
+    estimate = F.when(F.col("n") < k, F.col("n")).otherwise(
+        F.round(F.lit(float(k - 1)) / F.col("u"))
     )
+    return per_name.select("pdate", "fqdn", estimate.cast("long").alias("clients_est"))
 
 
 def _misra_gries(counters: int):
