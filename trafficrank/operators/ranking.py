@@ -19,6 +19,7 @@ from trafficrank.operators.preference import (
 from trafficrank.operators.voting import borda_scores, rank_ballots, weighted_ballots
 from trafficrank.operators.weighting import client_fqdn_stats, client_sld_stats, client_weights
 from trafficrank.params import RankingParams
+from trafficrank.session import materialize
 
 DEFAULT = RankingParams()
 
@@ -104,7 +105,10 @@ def daily_stages(
     """Build the weighted Borda ranking of every day in the inputs.
 
     Slot rows are reduced to candidate names before they are aggregated, so
-    activity is counted only for pairs that can vote.
+    activity is counted only for pairs that can vote.  The preference table
+    is materialised in the shared checkpoint folder: the ballot step reads
+    it twice (ballot lengths, then numbering), and a lost executor then
+    recomputes from it rather than from the raw tables.
     """
     candidates = select_candidates(trends, params)
     pairs = candidate_access(access, candidates, params)
@@ -113,7 +117,7 @@ def daily_stages(
         candidates.select("pdate", F.col("domain").alias("fqdn")), ["pdate", "fqdn"], "left_semi"
     )
     durations = active_duration(candidate_slots, params)
-    preferences = preference_scores(pairs, durations, max_volume, params)
+    preferences = materialize(preference_scores(pairs, durations, max_volume, params))
     fqdn_stats = client_fqdn_stats(access, params)
     sld_stats = client_sld_stats(access, params)
     weights = client_weights(fqdn_stats, sld_stats)
