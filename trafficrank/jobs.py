@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.operators import comparison, insights, quality, rollups, sketches, suffixes, traffic
+from trafficrank.operators import comparison, insights, models, quality, rollups, sketches, suffixes, traffic
 from trafficrank.operators.preference import (
     active_duration as _active_duration,
     candidate_access as _candidate_access,
@@ -20,7 +20,7 @@ from trafficrank.operators.preference import (
     preference_scores as _preference_scores,
     select_candidates,
 )
-from trafficrank.operators.ranking import daily_stages, filtered_ranking as _filtered_ranking, global_rank
+from trafficrank.operators.ranking import daily_stages, filtered_ranking as _filtered_ranking, global_rank, sld_ranking
 from trafficrank.operators.voting import (
     borda_scores as _borda_scores,
     rank_ballots,
@@ -427,3 +427,33 @@ def request_volume_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def client_count_ranking(spark: SparkSession, root: str) -> DataFrame:
     return comparison.client_count_ranking(*_t(spark, root, "trends"))
+
+
+# --- organisation ranking and models ---------------------------------------------
+
+def sld_daily_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The weighted vote over second-level domains (organisations)."""
+    access, intervals = _t(spark, root, "access", "interval_access")
+    return sld_ranking(access, intervals)
+
+
+def domain_category_model(spark: SparkSession, root: str) -> DataFrame:
+    """Label candidate names cdn, api, ads, tracker or other from traffic
+    features, learnt from blocklist categories."""
+    trends, access, intervals, blocklist = _t(spark, root, "trends", "access", "interval_access", "blocklist")
+    features = models.name_traffic_features(trends, access, intervals)
+    labels = models.listed_categories(blocklist)
+    model = models.category_model(features, labels)
+    return models.label_names(model, features, labels)
+
+
+def manipulated_client_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and client, automation and concentration scores with flags."""
+    access, intervals = _t(spark, root, "access", "interval_access")
+    return models.flag_clients(models.client_traffic_features(access, intervals))
+
+
+def rank_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast each ranked domain's next-day rank and mark unusual jumps."""
+    (trends,) = _t(spark, root, "trends")
+    return models.forecast_next_rank(models.forecast_rows(daily_ranking(spark, root), trends))

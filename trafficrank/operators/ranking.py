@@ -12,6 +12,7 @@ from trafficrank.operators.numbering import number_rows
 from trafficrank.operators.preference import (
     active_duration,
     candidate_access,
+    clean_access,
     max_request_volume,
     preference_scores,
     select_candidates,
@@ -101,6 +102,7 @@ def daily_stages(
     access: DataFrame,
     intervals: DataFrame,
     params: RankingParams = DEFAULT,
+    weights: DataFrame | None = None,
 ) -> DailyStages:
     """Build the weighted Borda ranking of every day in the inputs.
 
@@ -108,7 +110,9 @@ def daily_stages(
     activity is counted only for pairs that can vote.  The preference table
     is materialised in the shared checkpoint folder: the ballot step reads
     it twice (ballot lengths, then numbering), and a lost executor then
-    recomputes from it rather than from the raw tables.
+    recomputes from it rather than from the raw tables.  ``weights``
+    replaces the client weights computed from ``access`` (used when the
+    voters stay the same but the voted items change).
     """
     candidates = select_candidates(trends, params)
     pairs = candidate_access(access, candidates, params)
@@ -120,7 +124,8 @@ def daily_stages(
     preferences = materialize(preference_scores(pairs, durations, max_volume, params))
     fqdn_stats = client_fqdn_stats(access, params)
     sld_stats = client_sld_stats(access, params)
-    weights = client_weights(fqdn_stats, sld_stats)
+    if weights is None:
+        weights = client_weights(fqdn_stats, sld_stats)
     ballots = rank_ballots(preferences, params)
     weighted = weighted_ballots(ballots, weights)
     scores = borda_scores(weighted, params.depth)
@@ -131,6 +136,47 @@ def daily_stages(
     )
 
 
+def organisation_tables(access: DataFrame, intervals: DataFrame, params: RankingParams = DEFAULT):
+    """Rollups with every name replaced by its second-level domain.
+
+    Each (day, name) maps to its largest logged sld; names without one are
+    left out.  Per day, sld and client the requests add up; slot rows keep
+    one row per sld, client and slot; the trends-like totals count distinct
+    clients per sld exactly (client counts of names cannot be added).
+    Returns (trends, access, intervals) with ``fqdn`` holding the sld."""
+    rows = clean_access(access, params).where(F.col("sld").isNotNull())
+    names = rows.groupBy("pdate", "fqdn").agg(F.max("sld").alias("org"))
+    org_access = (
+        rows.join(names, ["pdate", "fqdn"])
+        .groupBy("pdate", "rtype", "org", "client_ip")
+        .agg(F.sum("request_cnt").alias("request_cnt"))
+        .select("pdate", "rtype", F.col("org").alias("fqdn"), F.col("org").alias("sld"), "client_ip", "request_cnt")
+    )
+    org_intervals = intervals.join(names, ["pdate", "fqdn"]).select(
+        "pdate", "pnum", "rtype", F.col("org").alias("fqdn"), "client_ip"
+    )
+    org_trends = org_access.groupBy("pdate", "rtype", "fqdn").agg(
+        F.lit(0).alias("collector_id"),
+        F.sum("request_cnt").alias("request_cnt"),
+        F.count(F.lit(1)).alias("client_cnt"),
+    )
+    return org_trends, org_access, org_intervals
+
+
+def sld_ranking(
+    access: DataFrame,
+    intervals: DataFrame,
+    params: RankingParams = DEFAULT,
+) -> DataFrame:
+    """The weighted vote over organisations: ballots list second-level
+    domains, voters keep the weights of the name-level vote.
+    Columns: pdate, sld, score, rank."""
+    weights = client_weights(client_fqdn_stats(access, params), client_sld_stats(access, params))
+    org_trends, org_access, org_intervals = organisation_tables(access, intervals, params)
+    st = daily_stages(org_trends, org_access, org_intervals, params, weights=weights)
+    return st.ranking.select("pdate", F.col("domain").alias("sld"), "score", "rank")
+
+
 def daily_ranking(
     trends: DataFrame,
     access: DataFrame,
