@@ -23,6 +23,7 @@ CASES = {
     "daily_ranking": (jobs.daily_ranking, ranking.DAILY_RANKING_SQL),
     "daily_ranking_job": (jobs.daily_ranking_job, ranking.DAILY_RANKING_SQL),
     "daily_top_list": (jobs.daily_top_list, ranking.DAILY_TOP_LIST_SQL),
+    "ranking_from_log": (jobs.ranking_from_log, ranking.RANKING_FROM_LOG_SQL),
     "filtered_ranking": (jobs.filtered_ranking, comparison.FILTERED_RANKING_SQL),
     "unweighted_borda_ranking": (jobs.unweighted_borda_ranking, comparison.UNWEIGHTED_RANKING_SQL),
     "daily_access": (jobs.daily_access, rollups.DAILY_ACCESS_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,22 +79,47 @@ def filtered_ranking(
     return global_rank(kept.select("pdate", "domain", "score"), digits)
 
 
-@dataclass
 class DailyStages:
-    """Every intermediate of the daily ranking, all keyed by pdate."""
-
-    candidates: DataFrame
-    pairs: DataFrame
-    max_volume: DataFrame
-    durations: DataFrame
-    preferences: DataFrame
-    fqdn_stats: DataFrame
-    sld_stats: DataFrame
-    weights: DataFrame
-    ballots: DataFrame
-    weighted: DataFrame
-    scores: DataFrame
-    ranking: DataFrame
+    """Every intermediate of the daily ranking, all keyed by pdate.
+
+    Steps that run Spark jobs while being built (materialising the
+    preference table, finding very long ballots, numbering the ranks) run
+    only when their stage is first asked for, so a caller that needs only
+    the ballots or the scores never pays for the ranking.
+    """
+
+    def __init__(self, trends, access, intervals, params: RankingParams, weights: DataFrame | None):
+        self.params = params
+        self.candidates = select_candidates(trends, params)
+        self.pairs = candidate_access(access, self.candidates, params)
+        self.max_volume = max_request_volume(self.pairs)
+        candidate_slots = intervals.join(
+            self.candidates.select("pdate", F.col("domain").alias("fqdn")), ["pdate", "fqdn"], "left_semi"
+        )
+        self.durations = active_duration(candidate_slots, params)
+        self.fqdn_stats = client_fqdn_stats(access, params)
+        self.sld_stats = client_sld_stats(access, params)
+        self.weights = weights if weights is not None else client_weights(self.fqdn_stats, self.sld_stats)
+
+    @cached_property
+    def preferences(self) -> DataFrame:
+        return materialize(preference_scores(self.pairs, self.durations, self.max_volume, self.params))
+
+    @cached_property
+    def ballots(self) -> DataFrame:
+        return rank_ballots(self.preferences, self.params)
+
+    @cached_property
+    def weighted(self) -> DataFrame:
+        return weighted_ballots(self.ballots, self.weights)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return borda_scores(self.weighted, self.params.depth)
+
+    @cached_property
+    def ranking(self) -> DataFrame:
+        return global_rank(self.scores, self.params.score_digits).select("pdate", "domain", "score", "rank")
 
 
 def daily_stages(
@@ -114,26 +139,7 @@ def daily_stages(
     replaces the client weights computed from ``access`` (used when the
     voters stay the same but the voted items change).
     """
-    candidates = select_candidates(trends, params)
-    pairs = candidate_access(access, candidates, params)
-    max_volume = max_request_volume(pairs)
-    candidate_slots = intervals.join(
-        candidates.select("pdate", F.col("domain").alias("fqdn")), ["pdate", "fqdn"], "left_semi"
-    )
-    durations = active_duration(candidate_slots, params)
-    preferences = materialize(preference_scores(pairs, durations, max_volume, params))
-    fqdn_stats = client_fqdn_stats(access, params)
-    sld_stats = client_sld_stats(access, params)
-    if weights is None:
-        weights = client_weights(fqdn_stats, sld_stats)
-    ballots = rank_ballots(preferences, params)
-    weighted = weighted_ballots(ballots, weights)
-    scores = borda_scores(weighted, params.depth)
-    ranking = global_rank(scores, params.score_digits).select("pdate", "domain", "score", "rank")
-    return DailyStages(
-        candidates, pairs, max_volume, durations, preferences, fqdn_stats,
-        sld_stats, weights, ballots, weighted, scores, ranking,
-    )
+    return DailyStages(trends, access, intervals, params, weights)
 
 
 def organisation_tables(access: DataFrame, intervals: DataFrame, params: RankingParams = DEFAULT):
@@ -214,3 +220,33 @@ WEIGHTED_BALLOTS_SQL = RANKING_CHAIN_SQL + 'SELECT pdate, ip, "index", domain, m
 BORDA_SCORES_SQL = RANKING_CHAIN_SQL + "SELECT pdate, domain, score FROM scores"
 DAILY_RANKING_SQL = RANKING_CHAIN_SQL + "SELECT pdate, domain, score, rank FROM ranking"
 DAILY_TOP_LIST_SQL = RANKING_CHAIN_SQL + "SELECT pdate, domain, score, rank FROM ranking WHERE rank <= 1000000"
+
+
+def _from_log_sql() -> str:
+    from trafficrank.operators.rollups import CLEAN_LOG_CTE
+
+    rollups = [
+        CLEAN_LOG_CTE,
+        """
+access AS (
+  SELECT pdate, rtype, fqdn, max(sld) AS sld, client_ip, CAST(sum(request_cnt) AS BIGINT) AS request_cnt
+  FROM clean_log GROUP BY pdate, rtype, fqdn, client_ip
+)""",
+        """
+trends AS (
+  SELECT pdate, collector_id, rtype, fqdn, CAST(sum(request_cnt) AS BIGINT) AS request_cnt,
+         CAST(count(DISTINCT client_ip) AS BIGINT) AS client_cnt
+  FROM clean_log GROUP BY pdate, collector_id, rtype, fqdn
+)""",
+        """
+interval_access AS (
+  SELECT DISTINCT pdate, CAST((epoch_us(ts) % 86400000000) // 600000000 AS INTEGER) AS pnum, rtype, fqdn, client_ip
+  FROM clean_log
+)""",
+    ]
+    return "WITH " + ",".join(rollups) + "," + RANKING_CHAIN_SQL[len("WITH "):]
+
+
+# The ranking built end to end from the request log: the rollups defined
+# over dns_requests, then the same chain.
+RANKING_FROM_LOG_SQL = _from_log_sql() + "SELECT pdate, domain, score, rank FROM ranking"
