@@ -36,7 +36,7 @@ from trafficrank.params import RankingParams
 from trafficrank.plans.backfill import backfill, backfilled_ranking
 from trafficrank.plans.daily import days_in, rank_days
 from trafficrank.plans.from_log import rank_from_log
-from trafficrank.plans.outputs import write_parquet_days
+from trafficrank.plans.outputs import write_and_read_days
 from trafficrank.plans.upsert import apply_batches, batch_hours, stored_access
 from trafficrank.session import fresh_folder
 from trafficrank.sources.tables import read_day as _read_day
@@ -80,8 +80,7 @@ def max_request_volume(spark: SparkSession, root: str, out: str | None = None) -
     """Per day, the largest candidate pair request count; also written."""
     result = _max_request_volume(candidate_access(spark, root))
     path = out or fresh_folder(spark, "max-volume")
-    write_parquet_days(result, path, "errorifexists")
-    return spark.read.parquet(path).select(F.col("pdate").cast("int").alias("pdate"), "max_cnt")
+    return write_and_read_days(result, path, "errorifexists").select(F.col("pdate").cast("int").alias("pdate"), "max_cnt")
 
 
 def active_duration(spark: SparkSession, root: str) -> DataFrame:
@@ -96,8 +95,7 @@ def preference_scores(spark: SparkSession, root: str, out: str | None = None) ->
     pairs = _candidate_access(access, select_candidates(trends))
     result = _preference_scores(pairs, _active_duration(intervals), _max_request_volume(pairs))
     path = out or fresh_folder(spark, "preferences")
-    write_parquet_days(result, path, "errorifexists")
-    return spark.read.parquet(path).select(
+    return write_and_read_days(result, path, "errorifexists").select(
         F.col("pdate").cast("int").alias("pdate"), "domain", "ip", "req", "nor_ad", "nor_cnt", "mean"
     )
 
@@ -117,12 +115,10 @@ def client_weights(spark: SparkSession, root: str, out: str | None = None) -> Da
     written."""
     (access,) = _t(spark, root, "access")
     base = (out or fresh_folder(spark, "weights")).rstrip("/")
-    write_parquet_days(_client_fqdn_stats(access), f"{base}/fqdn_stats", "errorifexists")
-    write_parquet_days(_client_sld_stats(access), f"{base}/sld_stats", "errorifexists")
-    fstats = spark.read.parquet(f"{base}/fqdn_stats")
-    sstats = spark.read.parquet(f"{base}/sld_stats")
-    write_parquet_days(_client_weights(fstats, sstats), f"{base}/weights", "errorifexists")
-    return spark.read.parquet(f"{base}/weights").select(
+    fstats = write_and_read_days(_client_fqdn_stats(access), f"{base}/fqdn_stats", "errorifexists")
+    sstats = write_and_read_days(_client_sld_stats(access), f"{base}/sld_stats", "errorifexists")
+    weights = write_and_read_days(_client_weights(fstats, sstats), f"{base}/weights", "errorifexists")
+    return weights.select(
         F.col("pdate").cast("int").alias("pdate"), "ip", "sld_cnt", "nor_sld", "sum_cnt", "nor_sum", "weight"
     )
 
@@ -135,8 +131,7 @@ def weighted_ballots(spark: SparkSession, root: str, out: str | None = None) ->
     """Per day, ballot entries with client weights; also written."""
     result = _stages(spark, root).weighted
     path = out or fresh_folder(spark, "weighted-ballots")
-    write_parquet_days(result, path, "errorifexists")
-    return spark.read.parquet(path).select(
+    return write_and_read_days(result, path, "errorifexists").select(
         F.col("pdate").cast("int").alias("pdate"), "ip", "index", "domain", "mean", "weight"
     )
 
@@ -208,8 +203,7 @@ def daily_access(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Roll the log up into the access table (written by day)."""
     (log,) = _t(spark, root, "dns_requests")
     path = out or fresh_folder(spark, "access")
-    write_parquet_days(rollups.daily_access(log), path, "overwrite")
-    return spark.read.parquet(path).select(
+    return write_and_read_days(rollups.daily_access(log), path, "overwrite").select(
         F.col("pdate").cast("int").alias("pdate"), "rtype", "fqdn", "sld", "client_ip", "request_cnt"
     )
 
@@ -218,8 +212,7 @@ def daily_trends(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Roll the log up into the trends table (written by day)."""
     (log,) = _t(spark, root, "dns_requests")
     path = out or fresh_folder(spark, "trends")
-    write_parquet_days(rollups.daily_trends(log), path, "overwrite")
-    return spark.read.parquet(path).select(
+    return write_and_read_days(rollups.daily_trends(log), path, "overwrite").select(
         F.col("pdate").cast("int").alias("pdate"), "collector_id", "rtype", "fqdn", "request_cnt", "client_cnt"
     )
 
@@ -228,8 +221,7 @@ def interval_access_build(spark: SparkSession, root: str, out: str | None = None
     """Roll the log up into ten-minute activity rows (written by day, slot)."""
     (log,) = _t(spark, root, "dns_requests")
     path = out or fresh_folder(spark, "interval-access")
-    write_parquet_days(rollups.interval_activity(log), path, "overwrite", ("pnum",))
-    return spark.read.parquet(path).select(
+    return write_and_read_days(rollups.interval_activity(log), path, "overwrite", ("pnum",)).select(
         F.col("pdate").cast("int").alias("pdate"), F.col("pnum").cast("int").alias("pnum"),
         "rtype", "fqdn", "client_ip",
     )
@@ -270,11 +262,11 @@ def validate_requests(spark: SparkSession, root: str, out: str | None = None) ->
     base = (out or fresh_folder(spark, "validated")).rstrip("/")
     checked = quality.check_requests(log)
     checked.write.mode("errorifexists").parquet(f"{base}/checked")
-    stored = spark.read.parquet(f"{base}/checked")
+    stored = spark.read.schema(checked.schema).parquet(f"{base}/checked")
     quality.passed(stored).write.mode("errorifexists").parquet(f"{base}/clean")
     quality.quarantined(stored).write.mode("errorifexists").parquet(f"{base}/quarantine")
     quality.reason_counts(stored).write.mode("errorifexists").parquet(f"{base}/report")
-    return spark.read.parquet(f"{base}/quarantine")
+    return spark.read.schema(checked.schema).parquet(f"{base}/quarantine")
 
 
 def rollup_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ from trafficrank.operators.ranking import global_rank
 from trafficrank.operators.voting import borda_scores, rank_ballots, weighted_ballots
 from trafficrank.operators.weighting import client_fqdn_stats, client_sld_stats, client_weights
 from trafficrank.params import RankingParams
-from trafficrank.plans.outputs import check_free, write_parquet_days, write_tsv_days
+from trafficrank.plans.outputs import check_free, write_and_read_days, write_tsv_days
 from trafficrank.sources.tables import read_table
 from trafficrank.sources.tsv import RANKING_LINE, read_tsv
 
@@ -66,6 +66,22 @@ def rank_days(
     """Rank ``days`` from the rollups under ``in_root``, publish every output
     under ``out_root`` and return the published ranking (pdate, domain,
     score, rank) read back from its text files."""
+    trends, access, intervals = (read_table(spark, in_root, n) for n in ("trends", "access", "interval_access"))
+    return rank_tables(spark, trends, access, intervals, out_root, days, params, mode)
+
+
+def rank_tables(
+    spark: SparkSession,
+    trends: DataFrame,
+    access: DataFrame,
+    intervals: DataFrame,
+    out_root: str,
+    days: Sequence[int],
+    params: RankingParams = DEFAULT,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """``rank_days`` over rollup DataFrames; only rows of ``days`` are read
+    (partition filters when the tables are partitioned by pdate)."""
     days = sorted({int(d) for d in days})
     out = out_root.rstrip("/")
     check_free(spark, [f"{out}/{name}" for name in STAGE_TABLES + TEXT_OUTPUTS], days, mode)
@@ -73,13 +89,10 @@ def rank_days(
     def only_days(df: DataFrame) -> DataFrame:
         return df.where(F.col("pdate").isin(days))
 
-    trends = only_days(read_table(spark, in_root, "trends"))
-    access = only_days(read_table(spark, in_root, "access"))
-    intervals = only_days(read_table(spark, in_root, "interval_access"))
+    trends, access, intervals = only_days(trends), only_days(access), only_days(intervals)
 
     def stage(df: DataFrame, name: str) -> DataFrame:
-        write_parquet_days(df, f"{out}/{name}", mode)
-        return spark.read.parquet(f"{out}/{name}").where(F.col("pdate").isin(days))
+        return write_and_read_days(df, f"{out}/{name}", mode).where(F.col("pdate").isin(days))
 
     candidates = select_candidates(trends, params)
     write_tsv_days(candidates, f"{out}/candidates", ["domain", "req", "client_cnt"], mode)

@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 
 from trafficrank.operators.rollups import daily_access, daily_trends, interval_activity
 from trafficrank.params import RankingParams
-from trafficrank.plans.daily import rank_days
-from trafficrank.plans.outputs import check_free, write_parquet_days
+from trafficrank.functions.time import utc_pdate
+from trafficrank.plans.daily import rank_tables
+from trafficrank.plans.outputs import check_free, write_and_read_days
 
 DEFAULT = RankingParams()
 
 
-def build_rollups(spark: SparkSession, log: DataFrame, rollup_root: str, mode: str = "errorifexists") -> list[int]:
+def build_rollups(spark: SparkSession, log: DataFrame, rollup_root: str, mode: str = "errorifexists"):
     """Write access, trends and interval_access for every UTC day of ``log``
-    under ``rollup_root``; returns the days written."""
+    under ``rollup_root``.  Returns the days written and the three written
+    tables (trends, access, interval_access)."""
     root = rollup_root.rstrip("/")
-    access = daily_access(log)
-    days = [r.pdate for r in access.select("pdate").distinct().orderBy("pdate").collect()]
+    days = [r.pdate for r in log.select(utc_pdate("ts").alias("pdate")).distinct().orderBy("pdate").collect()]
     check_free(spark, [f"{root}/access", f"{root}/trends", f"{root}/interval_access"], days, mode)
-    write_parquet_days(access, f"{root}/access", mode)
-    write_parquet_days(daily_trends(log), f"{root}/trends", mode)
-    write_parquet_days(interval_activity(log), f"{root}/interval_access", mode, ("pnum",))
-    return days
+    access = write_and_read_days(daily_access(log), f"{root}/access", mode)
+    trends = write_and_read_days(daily_trends(log), f"{root}/trends", mode)
+    intervals = write_and_read_days(interval_activity(log), f"{root}/interval_access", mode, ("pnum",))
+    return days, (trends, access, intervals)
 
 
 def rank_from_log(
@@ -41,8 +42,8 @@ def rank_from_log(
     """Roll ``log`` up under ``out_root/rollups`` and rank every day it
     holds under ``out_root/ranking``.  Returns pdate, domain, score, rank."""
     root = out_root.rstrip("/")
-    days = build_rollups(spark, log, f"{root}/rollups", mode)
+    days, (trends, access, intervals) = build_rollups(spark, log, f"{root}/rollups", mode)
     if not days:
         return spark.createDataFrame([], "pdate int, domain string, score double, rank bigint")
-    ranking = rank_days(spark, f"{root}/rollups", f"{root}/ranking", days, params, mode)
+    ranking = rank_tables(spark, trends, access, intervals, f"{root}/ranking", days, params, mode)
     return ranking.select(F.col("pdate").cast("int").alias("pdate"), "domain", "score", "rank")

@@ -57,3 +57,10 @@ def write_tsv_days(df: DataFrame, path: str, columns: list[str], mode: str) -> N
         write_tsv(df, path, columns, ("pdate",), "overwrite", {"partitionOverwriteMode": "dynamic"})
     else:
         write_tsv(df, path, columns, ("pdate",), "append")
+
+
+def write_and_read_days(df: DataFrame, path: str, mode: str, extra_partitions: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` by day and return the written table, read back with the
+    known schema (no footer scan to infer it)."""
+    write_parquet_days(df, path, mode, extra_partitions)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from trafficrank.functions.time import MICROS_PER_HOUR
 from trafficrank.operators.rollups import LOG_COLUMNS, clean_requests, daily_access
 from trafficrank.plans.outputs import OVERWRITE, write_parquet_days
+from trafficrank.schemas import ACCESS
 from trafficrank.session import list_names, materialize, path_exists, write_marker
 
 
@@ -46,7 +47,7 @@ def apply_batches(spark: SparkSession, log: DataFrame, store: str, hours: Sequen
     days = [r.pdate for r in batch.select("pdate").distinct().collect()]
     if days:
         if path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("pdate").isin(days))
+            seen = spark.read.schema(batch.schema).parquet(seen_path).where(F.col("pdate").isin(days))
             nulls_equal = [batch[c].eqNullSafe(seen[c]) for c in LOG_COLUMNS]
             cond = nulls_equal[0]
             for c in nulls_equal[1:]:
@@ -55,7 +56,8 @@ def apply_batches(spark: SparkSession, log: DataFrame, store: str, hours: Sequen
         else:
             fresh = batch
         write_parquet_days(materialize(fresh), seen_path, "append")
-        rebuilt = daily_access(spark.read.parquet(seen_path).where(F.col("pdate").isin(days)).select(*LOG_COLUMNS))
+        stored_rows = spark.read.schema(batch.schema).parquet(seen_path)
+        rebuilt = daily_access(stored_rows.where(F.col("pdate").isin(days)).select(*LOG_COLUMNS))
         write_parquet_days(materialize(rebuilt), access_path, OVERWRITE)
     for hour in pending:
         write_marker(spark, f"{root}/_applied/hour={hour}")
@@ -75,7 +77,7 @@ def stored_access(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame(
             [], "pdate int, rtype int, fqdn string, sld string, client_ip string, request_cnt bigint"
         )
-    df = spark.read.parquet(path)
+    df = spark.read.schema(ACCESS).parquet(path)
     return df.select(
         F.col("pdate").cast("int").alias("pdate"), "rtype", "fqdn", "sld", "client_ip", "request_cnt"
     )
