@@ -36,6 +36,8 @@ CASES = {
     "rollup_validation": (jobs.rollup_validation, quality.ROLLUP_CHECKS_SQL),
     "trends_access_reconciliation": (jobs.trends_access_reconciliation, quality.RECONCILIATION_SQL),
     "parse_suffix_rules": (jobs.parse_suffix_rules, suffixes.PARSE_RULES_SQL),
+    "with_sld": (jobs.with_sld, suffixes.WITH_SLD_SQL),
+    "sld_mismatch_report": (jobs.sld_mismatch_report, suffixes.SLD_MISMATCH_SQL),
     "late_arrivals_by_day": (jobs.late_arrivals_by_day, traffic.LATE_ARRIVALS_SQL),
     "collector_volume_report": (jobs.collector_volume_report, traffic.COLLECTOR_VOLUME_SQL),
     "hourly_request_profile": (jobs.hourly_request_profile, traffic.HOURLY_PROFILE_SQL),

@@ -192,3 +192,16 @@ def test_weights_lie_in_unit_interval(spark):
     bad = w.where((F.col("weight") < 0) | (F.col("weight") > 1) | F.col("weight").isNull()).count()
     assert bad == 0
     assert math.isclose(w.agg(F.max("weight")).first()[0], 1.0) or w.count() > 0
+
+
+def test_custom_list_patterns_and_original_ranks(spark):
+    from trafficrank.operators.ranking import filtered_ranking
+
+    ranking = spark.createDataFrame(
+        [(1, "www.a.example", 9.0, 1), (1, "CDN.b.example", 8.0, 2), (1, "x.ads.example", 7.0, 3), (1, "c.example", 6.0, 4)],
+        "pdate int, domain string, score double, rank bigint",
+    )
+    renumbered = filtered_ranking(ranking, patterns=(r"(^|\.)ads\.",))
+    assert [(r.domain, r.rank) for r in renumbered.orderBy("rank").collect()] == [("www.a.example", 1), ("c.example", 2)]
+    kept = filtered_ranking(ranking, patterns=(r"(^|\.)ads\.",), rerank=False)
+    assert [(r.domain, r.rank) for r in kept.orderBy("rank").collect()] == [("www.a.example", 1), ("c.example", 4)]

@@ -59,23 +59,30 @@ def filtered_ranking(
     blocklist: DataFrame | None = None,
     prefixes: tuple[str, ...] = ("cdn.", "api."),
     categories: tuple[str, ...] = ("cdn", "api"),
+    patterns: tuple[str, ...] = (),
+    rerank: bool = True,
     digits: int | None = DEFAULT.score_digits,
 ) -> DataFrame:
     """A custom list: drop names whose normal form starts with one of
-    ``prefixes`` or is listed in ``blocklist`` under ``categories``; scores
-    stay, ranks are renumbered without gaps."""
+    ``prefixes``, matches one of the regular expressions ``patterns``, or is
+    listed in ``blocklist`` under ``categories``.  Scores stay; with
+    ``rerank`` the kept names are renumbered without gaps (their relative
+    order is unchanged), otherwise they keep their original ranks."""
     kept = ranking.withColumn("__norm", normal_name("domain"))
-    if prefixes:
-        starts = F.lit(False)
-        for p in prefixes:
-            starts = starts | F.col("__norm").startswith(p)
-        kept = kept.where(~starts)
+    dropped = F.lit(False)
+    for p in prefixes:
+        dropped = dropped | F.col("__norm").startswith(p)
+    for pattern in patterns:
+        dropped = dropped | F.col("__norm").rlike(pattern)
+    kept = kept.where(~dropped)
     if blocklist is not None:
         kept = kept.join(
             blocked_names(blocklist, categories).withColumnRenamed("norm", "__norm"),
             on="__norm",
             how="left_anti",
         )
+    if not rerank:
+        return kept.select("pdate", "domain", "score", "rank")
     return global_rank(kept.select("pdate", "domain", "score"), digits)
 
 

@@ -145,3 +145,39 @@ rules AS (
 SELECT rule, kind, CAST(len(string_split(rule, '.')) AS INTEGER) AS labels,
        first(section ORDER BY line_no) AS section, min(line_no) AS first_line
 FROM rules GROUP BY rule, kind"""
+
+# DuckDB statement of the second-level domains of the logged names.
+WITH_SLD_SQL = f"""
+WITH parsed AS ({PARSE_RULES_SQL}),
+names AS (SELECT DISTINCT fqdn FROM dns_requests),
+labelled AS (
+  SELECT fqdn, string_split(regexp_replace(lower(trim(fqdn)), '\\.$', ''), '.') AS labels FROM names
+),
+usable AS (SELECT fqdn, labels, len(labels) AS n FROM labelled WHERE NOT list_contains(labels, '')),
+suffixes AS (
+  SELECT fqdn, n, k, array_to_string(labels[n - k + 1:n], '.') AS suffix,
+         CASE WHEN k >= 2 THEN '*.' || array_to_string(labels[n - k + 2:n], '.') END AS wild
+  FROM (SELECT fqdn, labels, n, unnest(range(1, n + 1)) AS k FROM usable)
+),
+matched AS (
+  SELECT s.fqdn,
+         max(CASE WHEN p.kind = 'exception' THEN s.k END) AS exception_k,
+         max(CASE WHEN p.kind IN ('normal', 'wildcard') THEN s.k END) AS rule_k
+  FROM suffixes s LEFT JOIN parsed p
+    ON (p.kind <> 'wildcard' AND p.rule = s.suffix) OR (p.kind = 'wildcard' AND p.rule = s.wild)
+  GROUP BY s.fqdn
+),
+lengths AS (
+  SELECT u.fqdn, u.labels, u.n,
+         CASE WHEN m.exception_k IS NOT NULL THEN m.exception_k - 1 ELSE coalesce(m.rule_k, 1) END AS s
+  FROM usable u JOIN matched m ON m.fqdn = u.fqdn
+)
+SELECT names.fqdn, CASE WHEN l.n > l.s THEN array_to_string(l.labels[l.n - l.s:l.n], '.') END AS sld
+FROM names LEFT JOIN lengths l ON l.fqdn = names.fqdn"""
+
+SLD_MISMATCH_SQL = f"""
+WITH derived AS ({WITH_SLD_SQL})
+SELECT r.fqdn, r.sld, d.sld AS derived, count(*) AS rows
+FROM dns_requests r LEFT JOIN derived d ON d.fqdn = r.fqdn
+WHERE r.sld IS NOT NULL AND (d.sld IS NULL OR d.sld <> r.sld)
+GROUP BY r.fqdn, r.sld, d.sld"""
