@@ -19,6 +19,15 @@ from trafficrank.sources.tables import record_type
 DEFAULT = RankingParams()
 
 
+def by_name(trends: DataFrame) -> DataFrame:
+    """Hash-partition trends rows by day and name.
+
+    A name has one row per collector and record type, so the partitions are
+    balanced, and both the removal of repeated rows and the per-name sums
+    then run without another shuffle."""
+    return trends.repartition("pdate", "fqdn")
+
+
 def select_candidates(trends: DataFrame, params: RankingParams = DEFAULT) -> DataFrame:
     """Per day, names popular enough to be ranked, with their totals.
 
@@ -26,11 +35,7 @@ def select_candidates(trends: DataFrame, params: RankingParams = DEFAULT) -> Dat
     (each client uses one collector).  Names containing ``params.exclude``
     (reverse DNS) are dropped.  Columns: pdate, domain, req, client_cnt.
     """
-    rows = (
-        trends.where(record_type(params.rtype))
-        .where(~F.col("fqdn").contains(params.exclude))
-        .distinct()
-    )
+    rows = by_name(trends.where(record_type(params.rtype)).where(~F.col("fqdn").contains(params.exclude))).distinct()
     totals = rows.groupBy("pdate", "fqdn").agg(
         F.sum("request_cnt").alias("req"), F.sum("client_cnt").alias("client_cnt")
     )

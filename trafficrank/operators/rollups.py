@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficrank.functions.time import utc_pdate, utc_slot
+from trafficrank.operators.preference import by_name
 
 LOG_COLUMNS = ["ts", "received_at", "collector_id", "client_ip", "fqdn", "sld", "rtype", "request_cnt"]
 
@@ -55,11 +56,11 @@ def interval_activity(log: DataFrame, minutes: int = 10) -> DataFrame:
     """One row per client, name and ten-minute slot of the UTC day in which
     the client requested the name.  Columns: pdate, pnum, rtype, fqdn,
     client_ip."""
-    return (
-        clean_requests(log)
-        .select("pdate", utc_slot("ts", minutes).alias("pnum"), "rtype", "fqdn", "client_ip")
-        .distinct()
-    )
+    # Repeated rows project to the same activity row, so one distinct suffices.
+    rows = log.where(F.col("client_ip").isNotNull() & F.col("request_cnt").isNotNull())
+    return rows.select(
+        utc_pdate("ts").alias("pdate"), utc_slot("ts", minutes).alias("pnum"), "rtype", "fqdn", "client_ip"
+    ).distinct()
 
 
 def merge_collectors(trends: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def merge_collectors(trends: DataFrame) -> DataFrame:
     collectors (exact repeats once), with the number of collectors.
     Columns: pdate, rtype, fqdn, request_cnt, client_cnt, collectors."""
     return (
-        trends.distinct()
+        by_name(trends)
+        .distinct()
         .groupBy("pdate", "rtype", "fqdn")
         .agg(
             F.sum("request_cnt").alias("request_cnt"),
