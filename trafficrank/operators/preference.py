@@ -77,6 +77,25 @@ def candidate_access(
     )
 
 
+# Candidate lists up to this many (day, name) rows (about 100 MB) are
+# broadcast to filter slot rows before they are aggregated.
+CANDIDATE_BROADCAST_LIMIT = 2_000_000
+
+
+def candidate_slots(intervals: DataFrame, candidates: DataFrame, candidate_count: int) -> DataFrame:
+    """Slot rows worth aggregating for the ranking.
+
+    With a candidate list of checked size the rows are reduced to candidate
+    names by a broadcast semi join (no shuffle).  A larger list is not
+    joined here: shuffling every slot row by name only to filter it would
+    cost more than aggregating all pairs, which the join with candidate
+    pairs filters afterwards."""
+    if candidate_count <= CANDIDATE_BROADCAST_LIMIT:
+        names = F.broadcast(candidates.select("pdate", F.col("domain").alias("fqdn")))
+        return intervals.join(names, ["pdate", "fqdn"], "left_semi")
+    return intervals
+
+
 def max_request_volume(pairs: DataFrame) -> DataFrame:
     """Per day, the largest request count of any candidate pair (max_cnt)."""
     return pairs.groupBy("pdate").agg(F.max("req").alias("max_cnt"))
@@ -88,10 +107,14 @@ def active_duration(intervals: DataFrame, params: RankingParams = DEFAULT) -> Da
     Slot numbers outside 0..slots-1 are ignored; repeated slot rows do not
     count twice.  Columns: pdate, domain, ip, ad.
     """
+    # One shuffle by pair: a pair has at most ``slots`` rows per day, so the
+    # partitions cannot be skewed, and removing repeated slots and counting
+    # then need no second exchange.
     slots = (
         intervals.where(record_type(params.rtype))
         .where(F.col("pnum").between(0, params.slots - 1))
         .select("pdate", "fqdn", "client_ip", "pnum")
+        .repartition("pdate", "fqdn", "client_ip")
         .distinct()
     )
     return slots.groupBy("pdate", "fqdn", "client_ip").agg(F.count(F.lit(1)).alias("ad")).select(

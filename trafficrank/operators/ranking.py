@@ -12,6 +12,7 @@ from trafficrank.operators.numbering import number_rows
 from trafficrank.operators.preference import (
     active_duration,
     candidate_access,
+    candidate_slots,
     clean_access,
     max_request_volume,
     preference_scores,
@@ -100,10 +101,8 @@ class DailyStages:
         self.candidates = select_candidates(trends, params)
         self.pairs = candidate_access(access, self.candidates, params)
         self.max_volume = max_request_volume(self.pairs)
-        candidate_slots = intervals.join(
-            self.candidates.select("pdate", F.col("domain").alias("fqdn")), ["pdate", "fqdn"], "left_semi"
-        )
-        self.durations = active_duration(candidate_slots, params)
+        slots = candidate_slots(intervals, self.candidates, self.candidates.count())
+        self.durations = active_duration(slots, params)
         self.fqdn_stats = client_fqdn_stats(access, params)
         self.sld_stats = client_sld_stats(access, params)
         self.weights = weights if weights is not None else client_weights(self.fqdn_stats, self.sld_stats)
@@ -138,8 +137,9 @@ def daily_stages(
 ) -> DailyStages:
     """Build the weighted Borda ranking of every day in the inputs.
 
-    Slot rows are reduced to candidate names before they are aggregated, so
-    activity is counted only for pairs that can vote.  The preference table
+    Slot rows are reduced to candidate names before they are aggregated
+    when the candidate list is small enough to broadcast (its size is
+    counted first).  The preference table
     is materialised in the shared checkpoint folder: the ballot step reads
     it twice (ballot lengths, then numbering), and a lost executor then
     recomputes from it rather than from the raw tables.  ``weights``

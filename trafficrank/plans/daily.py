@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from trafficrank.operators.preference import (
     active_duration,
     candidate_access,
+    candidate_slots,
     max_request_volume,
     preference_scores,
     select_candidates,
@@ -102,9 +103,7 @@ def rank_tables(
 
     pairs = candidate_access(access, candidates, params)
     max_volume = stage(max_request_volume(pairs), "max_volume")
-    slots = intervals.join(
-        candidates.select("pdate", F.col("domain").alias("fqdn")), ["pdate", "fqdn"], "left_semi"
-    )
+    slots = candidate_slots(intervals, candidates, candidates.count())
     preferences = stage(
         preference_scores(pairs, active_duration(slots, params), max_volume, params), "preferences"
     )
