@@ -60,3 +60,17 @@ def test_ranking_does_not_depend_on_partitioning(spark):
     for day, _, rank in base:
         per_day.setdefault(day, []).append(rank)
     assert all(sorted(r) == list(range(1, len(r) + 1)) for r in per_day.values())
+
+
+def test_ranking_ignores_repeated_rows_and_row_order(spark):
+    from conftest import sample
+    from trafficrank.operators.ranking import daily_ranking
+    from trafficrank.sources.tables import read_table
+
+    root = sample("sf0.01")
+    trends, access, intervals = (read_table(spark, root, n) for n in ("trends", "access", "interval_access"))
+    base = sorted(daily_ranking(trends, access, intervals).collect())
+    doubled = [df.unionByName(df).repartition(5, F.rand(11)) for df in (trends, access, intervals)]
+    again = sorted(daily_ranking(*doubled).collect())
+    assert [(r.pdate, r.domain, r.rank) for r in again] == [(r.pdate, r.domain, r.rank) for r in base]
+    assert all(abs(a.score - b.score) <= 1e-9 * max(1.0, abs(b.score)) for a, b in zip(again, base))
