@@ -10,7 +10,7 @@ from trafficrank.functions.names import is_valid_name, normal_name
 from trafficrank.functions.time import MICROS_PER_SLOT, utc_pdate, utc_slot
 from trafficrank.operators.rollups import LOG_COLUMNS
 from trafficrank.schemas import DNS_REQUESTS
-from trafficrank.session import path_exists
+from trafficrank.session import list_names, path_exists
 
 # Copies of a row are re-delivered with the same arrival time, next to each
 # other in arrival order; the dedupe state forgets a row an hour after it.
@@ -118,6 +118,44 @@ def slots_at_end(spark: SparkSession, out: str, log: DataFrame) -> DataFrame:
     return closed.select("pdate", "pnum", "rtype", "fqdn", "client_ip").unionByName(open_rows).distinct()
 
 
+def _store_state(spark: SparkSession, store: str) -> tuple[list[int], int | None]:
+    """Batch ids written so far and the newest complete compacted base."""
+    names = list_names(spark, store)
+    batches = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+    bases = sorted(
+        (int(n.split("=", 1)[1]) for n in names if n.startswith("base=")),
+        reverse=True,
+    )
+    base = next((b for b in bases if path_exists(spark, f"{store.rstrip('/')}/base={b}/_SUCCESS")), None)
+    return batches, base
+
+
+def _partials(spark: SparkSession, store: str, schema: str) -> DataFrame | None:
+    """The newest compacted base plus every later per-batch partial."""
+    batches, base = _store_state(spark, store)
+    root = store.rstrip("/")
+    paths = [f"{root}/base={base}"] if base is not None else []
+    paths += [f"{root}/batch={b}" for b in batches if base is None or b > base]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _compact(spark: SparkSession, store: str, schema: str, fold) -> int | None:
+    """Fold the current partials into a new base named after the newest
+    batch.  Nothing is deleted: readers switch to the new base once its
+    write has committed (its _SUCCESS marker exists), and ignore the
+    batches it covers.  Returns the new base id, or None when there was
+    nothing new."""
+    batches, base = _store_state(spark, store)
+    newer = [b for b in batches if base is None or b > base]
+    if not newer:
+        return None
+    partials = _partials(spark, store, schema)
+    fold(partials).write.mode("overwrite").parquet(f"{store.rstrip('/')}/base={max(newer)}")
+    return max(newer)
+
+
 def _per_batch(store: str, build):
     """foreachBatch writer: the batch's partial result goes to its own
     folder, replaced whole if the batch is replayed after a failure."""
@@ -150,14 +188,25 @@ def daily_counts(stream: DataFrame, store: str, checkpoint: str, rtype: int | No
     return _run(query, wait)
 
 
+_COUNTS_SCHEMA = "pdate int, fqdn string, client_ip string, requests bigint"
+
+
+def _fold_counts(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("pdate", "fqdn", "client_ip").agg(F.sum("requests").alias("requests"))
+
+
+def compact_daily_counts(spark: SparkSession, store: str) -> int | None:
+    """Fold the per-batch partial sums of ``daily_counts`` into one base."""
+    return _compact(spark, store, _COUNTS_SCHEMA, _fold_counts)
+
+
 def current_daily_counts(spark: SparkSession, store: str) -> DataFrame:
     """Per day and name: requests and distinct clients so far.
     Columns: pdate, fqdn, requests, clients."""
-    schema = "pdate int, fqdn string, client_ip string, requests bigint"
-    if not path_exists(spark, store):
+    partials = _partials(spark, store, _COUNTS_SCHEMA)
+    if partials is None:
         return spark.createDataFrame([], "pdate int, fqdn string, requests bigint, clients bigint")
-    partials = spark.read.schema(schema).parquet(store)
-    per_client = partials.groupBy("pdate", "fqdn", "client_ip").agg(F.sum("requests").alias("requests"))
+    per_client = _fold_counts(partials)
     return per_client.groupBy("pdate", "fqdn").agg(
         F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("clients")
     )
@@ -188,18 +237,33 @@ def first_seen(stream: DataFrame, store: str, checkpoint: str, wait: bool = True
     return _run(query, wait)
 
 
+_FIRSTS_SCHEMA = (
+    "domain string, first_seen timestamp, first_received timestamp, "
+    "first struct<ts: timestamp, no_client: boolean, client_ip: string>"
+)
+
+
+def _fold_firsts(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("domain").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.min("first_received").alias("first_received"),
+        F.min("first").alias("first"),
+    )
+
+
+def compact_first_seen(spark: SparkSession, store: str) -> int | None:
+    """Fold the per-batch updates of ``first_seen`` into one base."""
+    return _compact(spark, store, _FIRSTS_SCHEMA, _fold_firsts)
+
+
 def current_first_seen(spark: SparkSession, store: str) -> DataFrame:
     """Columns: domain, first_seen, first_received, first_client."""
-    if not path_exists(spark, store):
+    updates = _partials(spark, store, _FIRSTS_SCHEMA)
+    if updates is None:
         return spark.createDataFrame(
             [], "domain string, first_seen timestamp, first_received timestamp, first_client string"
         )
-    updates = spark.read.parquet(store)
-    best = updates.groupBy("domain").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.min("first_received").alias("first_received"),
-        F.min("first").alias("first"),
-    )
+    best = _fold_firsts(updates)
     return best.select("domain", "first_seen", "first_received", F.col("first.client_ip").alias("first_client"))
 
 
@@ -222,14 +286,27 @@ def request_rate(stream: DataFrame, store: str, checkpoint: str, wait: bool = Tr
     return _run(query, wait)
 
 
+_RATE_SCHEMA = "window_start timestamp, rtype int, client_ip string, requests bigint, rows bigint"
+
+
+def _fold_rate(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "rtype", "client_ip").agg(
+        F.sum("requests").alias("requests"), F.sum("rows").alias("rows")
+    )
+
+
+def compact_request_rate(spark: SparkSession, store: str) -> int | None:
+    """Fold the per-batch partials of ``request_rate`` into one base."""
+    return _compact(spark, store, _RATE_SCHEMA, _fold_rate)
+
+
 def current_request_rate(spark: SparkSession, store: str) -> DataFrame:
     """Columns: window_start, rtype, requests, row_count, clients."""
-    schema = "window_start timestamp, rtype int, client_ip string, requests bigint, rows bigint"
-    if not path_exists(spark, store):
+    partials = _partials(spark, store, _RATE_SCHEMA)
+    if partials is None:
         return spark.createDataFrame(
             [], "window_start timestamp, rtype int, requests bigint, row_count bigint, clients bigint"
         )
-    partials = spark.read.schema(schema).parquet(store)
     return partials.groupBy("window_start", "rtype").agg(
         F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("requests"),
         F.sum("rows").cast("long").alias("row_count"),
