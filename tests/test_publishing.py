@@ -109,3 +109,13 @@ def test_upsert_equals_rollup_and_ignores_resent_batches(spark, scratch):
     apply_batches(spark, log, store, hours[half:])
     want = duck(root).execute(DAILY_ACCESS_SQL).df()
     assert differences(stored_access(spark, store).toPandas(), want) == []
+
+
+def test_top_list_is_a_prefix_of_the_ranking(spark):
+    root = sample("sf0.01")
+    full = jobs.daily_ranking(spark, root)
+    top = jobs.daily_top_list(spark, root, n=10)
+    rows = top.collect()
+    assert [(r.pdate, r.rank) for r in rows] == sorted((r.pdate, r.rank) for r in rows)
+    want = full.where("rank <= 10").collect()
+    assert sorted((r.pdate, r.domain, r.rank) for r in rows) == sorted((r.pdate, r.domain, r.rank) for r in want)

@@ -44,6 +44,11 @@ def select_candidates(trends: DataFrame, params: RankingParams = DEFAULT) -> Dat
     ).select("pdate", F.col("fqdn").alias("domain"), "req", "client_cnt")
 
 
+# Candidate lists up to this many (day, name) rows (about 100 MB) are
+# broadcast to filter access and slot rows.
+CANDIDATE_BROADCAST_LIMIT = 2_000_000
+
+
 def clean_access(access: DataFrame, params: RankingParams = DEFAULT) -> DataFrame:
     """Access rows of one record type with a client and a count; exact
     repeats count once."""
@@ -55,19 +60,24 @@ def clean_access(access: DataFrame, params: RankingParams = DEFAULT) -> DataFram
 
 
 def candidate_access(
-    access: DataFrame, candidates: DataFrame, params: RankingParams = DEFAULT
+    access: DataFrame,
+    candidates: DataFrame,
+    params: RankingParams = DEFAULT,
+    candidate_count: int | None = None,
 ) -> DataFrame:
     """Client-name rows restricted to the day's candidates.
 
-    A semi join, so a candidate listed twice never duplicates votes.
+    A semi join, so a candidate listed twice never duplicates votes.  With
+    ``candidate_count`` at most CANDIDATE_BROADCAST_LIMIT the candidates
+    are broadcast; otherwise Spark shuffles both sides and adaptive
+    execution splits the partitions of very popular names.
     Columns: pdate, domain, sld, ip, req.
     """
     rows = clean_access(access, params)
-    kept = rows.join(
-        candidates.select("pdate", F.col("domain").alias("fqdn")),
-        on=["pdate", "fqdn"],
-        how="left_semi",
-    )
+    names = candidates.select("pdate", F.col("domain").alias("fqdn"))
+    if candidate_count is not None and candidate_count <= CANDIDATE_BROADCAST_LIMIT:
+        names = F.broadcast(names)
+    kept = rows.join(names, on=["pdate", "fqdn"], how="left_semi")
     return kept.select(
         "pdate",
         F.col("fqdn").alias("domain"),
@@ -77,11 +87,6 @@ def candidate_access(
     )
 
 
-# Candidate lists up to this many (day, name) rows (about 100 MB) are
-# broadcast to filter slot rows before they are aggregated.
-CANDIDATE_BROADCAST_LIMIT = 2_000_000
-
-
 def candidate_slots(intervals: DataFrame, candidates: DataFrame, candidate_count: int) -> DataFrame:
     """Slot rows worth aggregating for the ranking.
 

@@ -26,18 +26,19 @@ def approx_distinct_clients(log: DataFrame, k: int = 1000) -> DataFrame:
     Spark applies the per-partition limit for k up to
     spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default).
     Repeated rows cannot change it.  Columns: pdate, fqdn, clients_est."""
-    hashed = log.where(F.col("client_ip").isNotNull()).select(
-        utc_pdate("ts").alias("pdate"),
-        "fqdn",
-        F.xxhash64("client_ip").alias("h"),
+    # Distinct (day, name, hash) first: map-side aggregation collapses the
+    # repeats of a busy client before any shuffle, so the per-partition
+    # limit below keeps at most k rows per name.
+    hashed = (
+        log.where(F.col("client_ip").isNotNull())
+        .select(utc_pdate("ts").alias("pdate"), "fqdn", F.xxhash64("client_ip").alias("h"))
+        .distinct()
     )
     w = Window.partitionBy("pdate", "fqdn").orderBy("h")
-    smallest = hashed.withColumn("r", F.dense_rank().over(w)).where(F.col("r") <= k)
+    smallest = hashed.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
     # Signed 64-bit hash to a fraction in (0, 1).
     unit = (F.col("h").cast("double") + F.lit(2.0**63) + F.lit(1.0)) / F.lit(2.0**64)
-    per_name = smallest.groupBy("pdate", "fqdn").agg(
-        F.count_distinct("h").alias("n"), F.max(unit).alias("u")
-    )
+    per_name = smallest.groupBy("pdate", "fqdn").agg(F.count(F.lit(1)).alias("n"), F.max(unit).alias("u"))
     estimate = F.when(F.col("n") < k, F.col("n")).otherwise(
         F.round(F.lit(float(k - 1)) / F.col("u"))
     )

@@ -101,9 +101,10 @@ def rank_tables(
         "pdate", F.split("value", "\t").getItem(0).alias("domain")
     )
 
-    pairs = candidate_access(access, candidates, params)
+    count = candidates.count()
+    pairs = candidate_access(access, candidates, params, count)
     max_volume = stage(max_request_volume(pairs), "max_volume")
-    slots = candidate_slots(intervals, candidates, candidates.count())
+    slots = candidate_slots(intervals, candidates, count)
     preferences = stage(
         preference_scores(pairs, active_duration(slots, params), max_volume, params), "preferences"
     )
