@@ -119,3 +119,10 @@ def test_top_list_is_a_prefix_of_the_ranking(spark):
     assert [(r.pdate, r.rank) for r in rows] == sorted((r.pdate, r.rank) for r in rows)
     want = full.where("rank <= 10").collect()
     assert sorted((r.pdate, r.domain, r.rank) for r in rows) == sorted((r.pdate, r.domain, r.rank) for r in want)
+
+
+def test_day_without_candidates_publishes_an_empty_ranking(spark, scratch):
+    root = sample("sf0.01")
+    got = rank_days(spark, root, f"{scratch}/out", [19990101])
+    assert got.count() == 0
+    assert got.columns == ["pdate", "domain", "score", "rank"]

@@ -40,7 +40,7 @@ from trafficrank.operators.weighting import client_fqdn_stats, client_sld_stats,
 from trafficrank.params import RankingParams
 from trafficrank.plans.outputs import check_free, write_and_read_days, write_tsv_days
 from trafficrank.sources.tables import read_table
-from trafficrank.sources.tsv import RANKING_LINE, read_tsv
+from trafficrank.sources.tsv import RANKING_LINE, read_lines, read_tsv
 
 DEFAULT = RankingParams()
 
@@ -97,7 +97,7 @@ def rank_tables(
 
     candidates = select_candidates(trends, params)
     write_tsv_days(candidates, f"{out}/candidates", ["domain", "req", "client_cnt"], mode)
-    candidates = spark.read.text(f"{out}/candidates").where(F.col("pdate").isin(days)).select(
+    candidates = read_lines(spark, f"{out}/candidates", ("pdate",)).where(F.col("pdate").isin(days)).select(
         "pdate", F.split("value", "\t").getItem(0).alias("domain")
     )
 

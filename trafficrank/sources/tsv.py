@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficrank.session import list_names
+
 _BREAKS = "[\t\r\n]"
 
 
@@ -50,11 +52,33 @@ def write_tsv(
     writer.text(path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType, keep_line: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Text lines (``value``) of a folder written by ``write_tsv``.  When a
+    partitioned folder holds no partition yet (nothing was written), the
+    result is empty but still has the partition columns (as integers)."""
+    if partition_by:
+        names = list_names(spark, path)
+        if not any(n.startswith(f"{partition_by[0]}=") for n in names):
+            cols = ", ".join(["value string"] + [f"{c} int" for c in partition_by])
+            return spark.createDataFrame([], cols)
+    return spark.read.text(path)
+
+
+def read_tsv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keep_line: bool = False,
+    partition_by: tuple[str, ...] = ("pdate",),
+) -> DataFrame:
     """Read tab-separated lines into the declared columns (by position).
     Partition folders such as ``pdate=...`` come back as columns; with
     ``keep_line`` the raw text is kept as ``line``."""
-    lines = spark.read.text(path)
+    return parse_tsv(read_lines(spark, path, partition_by), schema, keep_line)
+
+
+def parse_tsv(lines: DataFrame, schema: T.StructType, keep_line: bool = False) -> DataFrame:
+    """Split text lines into the declared columns (by position)."""
     parts = F.split(F.col("value"), "\t", -1)
     fields = [
         F.when(F.get(parts, i) != "null", F.get(parts, i)).cast(f.dataType).alias(f.name)
