@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session.
+    """Return the shared folder of the session for materialised stages.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
     ``setCheckpointDir``).  On a cluster it must be set, since executors and
@@ -40,14 +40,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint
+    folder and return the written table, cutting its lineage.
 
-    Used where later stages must see exactly the same rows in the same
-    partitions as an earlier pass (numbering by partition offsets), and that
-    must survive the loss of an executor.
+    Used where later passes must see exactly the rows of one earlier pass
+    (numbering by stored partition offsets, a table read twice), and that
+    must survive the loss of an executor.  Parquet keeps the copy columnar
+    and compressed.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
