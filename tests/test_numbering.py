@@ -74,3 +74,31 @@ def test_ranking_ignores_repeated_rows_and_row_order(spark):
     again = sorted(daily_ranking(*doubled).collect())
     assert [(r.pdate, r.domain, r.rank) for r in again] == [(r.pdate, r.domain, r.rank) for r in base]
     assert all(abs(a.score - b.score) <= 1e-9 * max(1.0, abs(b.score)) for a, b in zip(again, base))
+
+
+def test_number_rows_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows_strategy = st.lists(
+        st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-3, 3))), min_size=0, max_size=60
+    )
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows=rows_strategy, partitions=st.integers(1, 9))
+    def check(rows, partitions):
+        data = [(g, v, i) for i, (g, v) in enumerate(rows)]
+        df = spark.createDataFrame(data, "g int, v int, id int")
+        order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+        got = {(r.g, r.id): r.n for r in number_rows(df, ["g"], order, "n", partitions=partitions).collect()}
+        want = {}
+        for g in {g for g, _, _ in data}:
+            members = sorted(
+                (d for d in data if d[0] == g),
+                key=lambda d: (d[1] is None, -(d[1] or 0), d[2]),
+            )
+            for pos, d in enumerate(members, start=1):
+                want[(g, d[2])] = pos
+        assert got == want
+
+    check()
