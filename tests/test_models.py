@@ -79,7 +79,7 @@ def test_flags_always_on_single_target_client(spark):
     flags = models.flag_clients(models.client_traffic_features(access_rows(spark, rows), interval_rows(spark, slots)))
     flagged = {r.client_ip: r.reasons for r in flags.where("flagged").collect()}
     assert set(flagged) == {bot}
-    assert {"always_on", "single_target", "volume_outlier"} <= set(flagged[bot])
+    assert {"always_on", "single_target", "volume_outlier", "niche_booster"} <= set(flagged[bot])
 
 
 def test_forecast_follows_steady_ranks_and_marks_jumps(spark):
