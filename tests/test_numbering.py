@@ -102,3 +102,18 @@ def test_number_rows_property(spark):
         assert got == want
 
     check()
+
+
+def test_busy_clients_of_the_sample_number_the_same_either_way(spark):
+    from conftest import sample
+    from trafficrank.operators.ranking import daily_stages
+    from trafficrank.sources.tables import read_table
+
+    root = sample("sf0.01")
+    tables = [read_table(spark, root, n) for n in ("trends", "access", "interval_access")]
+    plain = daily_stages(*tables)
+    split = daily_stages(*tables, params=RankingParams(hot_ballot_rows=20))
+    assert sorted(plain.ballots.collect()) == sorted(split.ballots.collect())
+    assert sorted((r.pdate, r.domain, r.rank) for r in plain.ranking.collect()) == sorted(
+        (r.pdate, r.domain, r.rank) for r in split.ranking.collect()
+    )
