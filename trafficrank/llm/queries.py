@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficrank.llm.decontamination import verbatim_matches
+from trafficrank.llm.language_id import identify, learn_languages
 from trafficrank.llm.line_frequency import judge_lines
 from trafficrank.llm.packing import pack
 from trafficrank.llm.token_files import read_token_files, write_token_files
 from trafficrank.llm.tokens import default_tokenizer
+from trafficrank.llm.toxicity import learn_toxicity, score_toxicity
 from trafficrank.llm.url_filter import judge_urls
 from trafficrank.session import fresh_folder
 
@@ -36,6 +38,27 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _fold(count: int):
+    """The fold of a document, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter is held out from learning."""
+    documents = _table(spark, folder, "documents")
+    model = learn_languages(documents.filter(_fold(4) != 2))
+    found = identify(documents, model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is; a third is held out from learning."""
+    documents = _table(spark, folder, "documents")
+    model = learn_toxicity(documents, _table(spark, folder, "labels").filter(_fold(3) != 1))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed, and by which rule."""
     pages = judge_urls(_table(spark, folder, "pages").select("page_id", "url"))
