@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from trafficrank.llm.decontamination import verbatim_matches
 from trafficrank.llm.language_id import identify, learn_languages
+from trafficrank.llm.line_dedup import remove_spread_lines
 from trafficrank.llm.line_frequency import judge_lines
+from trafficrank.llm.near_duplicates import near_duplicates
 from trafficrank.llm.packing import pack
+from trafficrank.llm.substring_dedup import remove_repeats
 from trafficrank.llm.token_files import read_token_files, write_token_files
 from trafficrank.llm.tokens import default_tokenizer
 from trafficrank.llm.toxicity import learn_toxicity, score_toxicity
@@ -38,6 +41,11 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100-byte strings from before it."""
+    return remove_repeats(_table(spark, folder, "documents"), with_text=False)
+
+
 def _fold(count: int):
     """The fold of a document, from the checksum of its id as text."""
     return F.crc32(F.col("doc_id").cast("string")) % count
@@ -65,11 +73,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of the documents lies in training sequences."""
     return pack(_table(spark, folder, "documents"), default_tokenizer())
 
 
+def lines_across_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that ten or more sources share."""
+    cleaned = remove_spread_lines(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "removed_lines", F.length("text").cast("long").alias("n_chars"), "text")
+
+
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition and common lines of each document, and whether it is kept."""
     return judge_lines(_table(spark, folder, "documents"))
