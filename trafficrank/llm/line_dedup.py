@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 SKETCH_BITS = 12
 
@@ -40,7 +41,7 @@ def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, mar
     return clear.unionByName(exact.filter(F.col("sites") >= min_sites))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Texts without the lines at the given places; as they are without places."""
     for texts, places in batches:
