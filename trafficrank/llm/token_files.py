@@ -129,7 +129,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             cuts = [0, *(np.flatnonzero(np.diff(bounds[1:] // BLOCK_IDS)) + 1).tolist(), len(bounds) - 1]
             for a, b in zip(cuts, cuts[1:]):
                 own = ids[bounds[a] : bounds[b]]
-                values, counts = np.unique(own, return_counts=True)
+                counts = np.bincount(own)
+                values = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([part], pa.int32()),
                     "block": pa.array([nth], pa.int32()),
@@ -137,7 +138,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     "lengths": pa.array([np.diff(bounds[a : b + 1])], pa.list_(pa.int64())),
                     "ids": pa.array([_planes(own)], pa.binary()),
                     "seen": pa.array([values.astype(np.int32)], pa.list_(pa.int32())),
-                    "counts": pa.array([counts], pa.list_(pa.int64())),
+                    "counts": pa.array([counts[values]], pa.list_(pa.int64())),
                 })
                 nth += 1
 

@@ -18,6 +18,7 @@ from trafficrank.llm.texts import BLANKS, LOWER, Texts, as_texts, hash_spans, ra
 
 END_ID = 1
 SLICE_BYTES = 6 << 20
+RECENT_BITS = 19
 
 #: Kinds of bytes.  Words end between letters, digits and marks, but not next
 #: to a byte of kind 0: an apostrophe, part of a special token, or non-ASCII.
@@ -65,6 +66,10 @@ class TextEncoder:
         self.places = np.zeros(0, dtype=np.int64)
         self.lengths = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
+        # the words met last, by the leading bits of their hash
+        self.recent = np.zeros(1 << RECENT_BITS, dtype=np.uint64)
+        self.recent_places = np.zeros(1 << RECENT_BITS, dtype=np.int64)
+        self.recent_lengths = np.zeros(1 << RECENT_BITS, dtype=np.int64)
 
     def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -95,17 +100,24 @@ class TextEncoder:
         starts, ends = _pieces(texts)
         # special tokens are the only words whose case matters
         data = texts.data if b"<|" in texts.data.tobytes() else LOWER[texts.data]
-        keys, first, back = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) + len(keys) > self.most_words:
+        hashes = hash_spans(data, starts, ends)
+        slots = (hashes >> np.uint64(64 - RECENT_BITS)).astype(np.int64)
+        rest = np.flatnonzero(self.recent[slots] != hashes)
+        places, lengths = self.recent_places[slots], self.recent_lengths[slots]
+        keys, first, back = np.unique(hashes[rest], return_index=True, return_inverse=True)
+        if len(self.keys) and len(self.keys) + len(keys) > self.most_words:
             self._forget()
+            return self._by_word(texts)
         new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
         if len(new):
-            raw = data.tobytes()
-            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            raw, first = data.tobytes(), rest[first[new]]
+            spans = zip(starts[first].tolist(), ends[first].tolist())
             self._learn([raw[a:b] for a, b in spans], keys[new])
-        at = np.searchsorted(self.keys, keys)[back]
-        lengths = self.lengths[at]
-        ids = self.ids[ranges(self.places[at], lengths)]
+        at = np.searchsorted(self.keys, keys)
+        places[rest], lengths[rest] = self.places[at][back], self.lengths[at][back]
+        slots = (keys >> np.uint64(64 - RECENT_BITS)).astype(np.int64)
+        self.recent[slots], self.recent_places[slots], self.recent_lengths[slots] = keys, self.places[at], self.lengths[at]
+        ids = self.ids[ranges(places, lengths)]
         total = np.concatenate([[0], np.cumsum(lengths)])
         return ids, total[np.searchsorted(starts, texts.offsets)]
 
