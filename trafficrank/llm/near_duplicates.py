@@ -5,7 +5,8 @@ one word by its hash and XORed into it.  Shingles that two documents share
 cancel out, so the words that differ are at most as many as the shingles in
 which the documents differ.  Similar documents differ in few shingles; with
 enough words, some must be equal (the pigeonhole principle).  Documents with an
-equal word in the same place are compared in full.
+equal word in the same place are compared, first by a small sketch of parities
+whose Hamming distance also bounds the difference, then in full.
 
 How many words a sketch needs depends on the size of the set, so sizes are cut
 into bands.  Documents that can be similar lie in the same or neighbouring bands;
@@ -36,7 +37,13 @@ SIMILAR = 75
 #: Shingles per sketch word, and how many equal words similar documents must be
 #: expected to have: with 18, one pair in 10 ** 7 at the limit is missed.
 PER_WORD = 4
-EXPECTED = 18
+EXPECTED = 24
+#: From this many words on, words with fewer than ``TELLING`` shingles are left
+#: out: a line that many documents share would make them equal.
+LARGE, TELLING = 60, 3
+#: Bits of a second, fixed-size sketch that rules out pairs before they are compared.
+PARITY_BITS = 256
+PARITIES = [f"parity{k}" for k in range(PARITY_BITS // 64)]
 
 
 def shingle_sets(texts: Texts, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -75,19 +82,23 @@ def plan(band: int) -> tuple[int, int, int]:
     size = math.floor((100 / SIMILAR) ** (band + 1))
     apart = 2 * size * (100 - SIMILAR) // (100 + SIMILAR)
     words = apart + 1
-    if apart >= 60:
+    if apart >= LARGE:
         words = round(size / PER_WORD)
         return 1, words, min(words, math.ceil(EXPECTED / math.exp(-apart / words)))
     return (1 if apart == 0 or words > 20 else 2 if words > 10 else 3), words, words
 
 
 def _sketch(texts: Texts) -> list[pa.Array]:
-    """Size, two sums that identify the set, and the keys of its sketch words."""
+    """Size, two sums that identify the set, its parities, and the keys of its
+    sketch words."""
     found, bounds = shingle_sets(texts)
     sizes = np.diff(bounds)
     owners = np.repeat(np.arange(len(texts)), sizes)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found)])
     other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found))])
+    bits = (mixed(found ^ np.uint64(PARITY_BITS)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(owners * PARITY_BITS + bits, minlength=len(texts) * PARITY_BITS) & 1
+    parities = np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").reshape(len(texts), -1)
     bands = np.zeros(len(texts), dtype=np.int64)
     bands[sizes > 0] = np.floor(np.log(sizes[sizes > 0]) / np.log(100 / SIMILAR) + 1e-9)
     keys, holders = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -106,8 +117,7 @@ def _sketch(texts: Texts) -> list[pa.Array]:
                 continue
             sketch = np.bitwise_xor.reduceat(values, heads)
             owner, place = np.divmod(slot[heads], kept)
-            # large sets have more words than needed, so those of a single shingle can go
-            telling = np.diff(np.append(heads, len(slot))) > (words > 60)
+            telling = np.diff(np.append(heads, len(slot))) >= (TELLING if kept < words else 1)
             name = np.uint64((int(band) * 64 + turn) << 32) + place.astype(np.uint64)
             keys.append(mixed(sketch ^ mixed(name))[telling])
             holders.append(owner[telling])
@@ -118,6 +128,7 @@ def _sketch(texts: Texts) -> list[pa.Array]:
         pa.array(sizes.astype(np.int64)),
         pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)),
         pa.array((other[bounds[1:]] - other[bounds[:-1]]).view(np.int64)),
+        *[pa.array(column) for column in parities.T.copy()],
         pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(keys.view(np.int64))),
     ]
 
@@ -147,7 +158,7 @@ def _split_leaders(rows: DataFrame, turn: int) -> DataFrame:
     )
     drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) * F.col("n") < (8**turn if turn else 0) * (1 << 30)
     leads = (F.col("id") == F.col("first")) | drawn
-    return rows.join(keys.filter("low != high"), "key").select("key", "id", "size", "component", leads.alias("leads"))
+    return rows.join(keys.filter("low != high"), "key").select("key", "id", "size", *PARITIES, "component", leads.alias("leads"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -158,12 +169,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     the smallest ``doc_id`` that links reach.  Null texts and texts without a
     word have no shingles and no links.  Repeated rows each give a row.
     """
-    sketched = materialize(with_text_columns(docs, "n_shingles long, sum1 long, sum2 long, keys array<long>", _sketch))
+    columns = ["n_shingles long", "sum1 long", "sum2 long", *[f"{c} long" for c in PARITIES], "keys array<long>"]
+    sketched = materialize(with_text_columns(docs, ", ".join(columns), _sketch))
     same = ["n_shingles", "sum1", "sum2"]
     first = sketched.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"))
 
     rows = sketched.join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    rows = rows.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+    rows = rows.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *PARITIES)
     shared = rows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high")
     rows = materialize(rows.join(shared.select("key"), "key"))
     texts = docs.join(rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -178,16 +190,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rows = materialize(_split_leaders(rows, turn))
         if rows.isEmpty():
             break
-        leaders = rows.filter("leads").select("key", *[F.col(c).alias(f"l_{c}") for c in ("id", "size", "component")])
+        leaders = rows.filter("leads").select(
+            "key", *[F.col(c).alias(f"l_{c}") for c in ("id", "size", "component", *PARITIES)]
+        )
+        # at most a seventh of both sets may differ, and each difference changes one parity
+        changed = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"l_{c}"))) for c in PARITIES)
+        apart = (100 - SIMILAR) * (F.col("size") + F.col("l_size"))
         pairs = rows.join(leaders, "key").filter(
             (F.col("component") != F.col("l_component"))
             & (100 * F.least("size", "l_size") >= SIMILAR * F.greatest("size", "l_size"))
+            & ((100 + SIMILAR) * changed <= apart)
         )
         pairs = pairs.select(F.greatest("id", "l_id").alias("a"), F.least("id", "l_id").alias("b")).distinct()
         found = _similar(pairs, sets)
         links = materialize(found if links is None else links.unionByName(found))
         group = components(links).select(F.col("node").alias("id"), "component")
-        rows = rows.filter("NOT leads").select("key", "id", "size")
+        rows = rows.filter("NOT leads").select("key", "id", "size", *PARITIES)
 
     if group is None:
         group = first.select("id", F.col("id").alias("component"))
