@@ -9,11 +9,14 @@ a bucket is handled at a time, and long ties are settled by the names of samples
 * The cover sample is chosen by content: of the ``GRAM``-byte grams inside a
   string, the one with the smallest hash is its *anchor*.  Equal strings have
   equal anchors at the same distance, so each falls into the bucket of its anchor,
-  and one position in about 40 is sampled.
+  and one position in about 35 is sampled.
 * Neighbouring strings with one anchor form a *run*.  A run is named by the hash
   of all its bytes: equal names settle the ties of all its strings at once.
-* Only anchors with several different runs are left.  Their strings are hashed
-  one by one; of equal ones, the earliest stays.
+* Anchors with several different runs are left.  Their runs are cut into pieces of
+  ``PIECE`` strings and settled in the same way: pieces whose common bytes no other
+  piece has are done.  What still stays open is settled string by string.
+
+Of equal names, the earliest place stays and all others are removed.
 """
 
 from __future__ import annotations
@@ -25,12 +28,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trafficrank.llm.texts import Texts, hash_spans, mixed, ranges, slices
 from trafficrank.session import materialize
 
-GRAM = 20
+GRAM = 32
+PIECE = 8
 #: Positions handled at once; a longer document is cut into blocks of this size.
 BLOCK = 4 << 20
 _PLACE_BITS = 23
@@ -42,7 +45,8 @@ def _anchors(data: np.ndarray, count: int, length: int) -> tuple[np.ndarray, np.
     eights = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
     hashes = eights[:grams] * np.uint64(0x9E3779B97F4A7C15)
     hashes += eights[8 : 8 + grams] * np.uint64(0xC2B2AE3D27D4EB4F)
-    hashes += eights[GRAM - 8 : GRAM - 8 + grams] * np.uint64(0x165667B19E3779F9)
+    hashes += eights[16 : 16 + grams] * np.uint64(0x165667B19E3779F9)
+    hashes += eights[24 : 24 + grams] * np.uint64(0x27D4EB2F165667C5)
     hashes = mixed(hashes)
     # the smallest hash wins, of equal ones the leftmost
     places = np.uint64((1 << _PLACE_BITS) - 1)
@@ -55,8 +59,13 @@ def _anchors(data: np.ndarray, count: int, length: int) -> tuple[np.ndarray, np.
     return (lowest & places).astype(np.int64), hashes
 
 
+def _place(start: np.ndarray, anchor: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` strings from ``start`` on, with the anchor so far behind it."""
+    return start << 14 | anchor << 7 | count
+
+
 def _runs(texts: Texts, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Document, start in it, number of strings, anchor and name of every run."""
+    """Document, place, anchor and name of every run."""
     for block in range(0, texts.size, BLOCK):
         last = min(block + BLOCK, texts.size - length + 1)
         if last <= block:
@@ -72,72 +81,82 @@ def _runs(texts: Texts, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         count = np.diff(np.append(heads, len(at)))
         start = strings[heads]
         name = hash_spans(data, start, start + count + length - 1)
-        yield owners[heads], start + block - texts.offsets[owners[heads]], count, hashes[at[heads]], name
+        inside = start + block - texts.offsets[owners[heads]]
+        yield owners[heads], _place(inside, at[heads] - start, count), hashes[at[heads]], name
 
 
-def _run_rows(docs: DataFrame, length: int, columns: str) -> DataFrame:
-    """``anchor``, ``run``, ``doc_id`` and ``place`` (start * 128 + strings)."""
-    names = StructType.fromDDL(columns).names
+def _pieces(texts: Texts, places: pa.ListArray, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """Cut runs into pieces of up to ``width`` strings, aligned to the anchor.
+
+    Returns what ``_runs`` does, with the bytes that all strings of a full piece
+    have in common in place of the anchor.
+    """
+    flat = places.flatten().to_numpy(zero_copy_only=False)
+    owners = np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy(zero_copy_only=False))
+    start, count = texts.offsets[owners] + (flat >> 14), flat & 127
+    anchor = np.repeat(start + (flat >> 7 & 127), count)
+    strings, run = ranges(start, count), np.repeat(np.arange(len(flat)), count)
+    step = (anchor - strings) // width
+    heads = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(step, prepend=-1) != 0))
+    begin, anchor, owners = strings[heads], anchor[heads], owners[run[heads]]
+    count = np.diff(np.append(heads, len(strings)))
+    common = anchor - width * step[heads]
+    return (
+        owners,
+        _place(begin - texts.offsets[owners], anchor - begin, count),
+        hash_spans(texts.data, common, common + length - width + 1),
+        hash_spans(texts.data, begin, begin + count + length - 1),
+    )
+
+
+def _rows(docs: DataFrame, length: int, width: int | None, only_common: bool = False) -> DataFrame:
+    """``common``, ``name``, ``doc_id`` and ``place`` of all runs, or of the pieces
+    of ``width`` strings of the runs in ``places``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
-            for owners, start, count, anchor, name in _runs(texts, length):
-                made = {
-                    "anchor": pa.array(anchor.view(np.int64)),
-                    "run": pa.array(name.view(np.int64)),
-                    "doc_id": part["doc_id"].take(pa.array(owners)).cast(pa.int64()),
-                    "place": pa.array(start * 128 + count),
-                }
-                yield pa.RecordBatch.from_pydict({c: made[c] for c in names})
+            found = [_pieces(texts, part["places"], length, width)] if width else _runs(texts, length)
+            for owners, place, common, name in found:
+                made = {"common": pa.array(common.view(np.int64))}
+                if not only_common:
+                    made["name"] = pa.array(name.view(np.int64))
+                    made["doc_id"] = part["doc_id"].take(pa.array(owners)).cast(pa.int64())
+                    made["place"] = pa.array(place)
+                yield pa.RecordBatch.from_pydict(made)
 
-    return docs.select("doc_id", "text").mapInArrow(run, columns)
+    columns = ["doc_id", "text", *["places"] * bool(width)]
+    return docs.select(columns).mapInArrow(run, "common long" + ", name long, doc_id long, place long" * (not only_common))
 
 
-def _string_rows(docs: DataFrame, length: int) -> DataFrame:
-    """Hash and start of the single strings of the runs in ``places``."""
+def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places with the name of an earlier one, and places that are still open:
+    the first of each name, where others share only the common bytes."""
+    first = rows.groupBy("common", "name").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+    later = rows.join(first.filter("n > 1").select("common", "name", "first"), ["common", "name"])
+    later = later.filter(F.struct("doc_id", "place") > F.col("first")).select("doc_id", "place")
+    several = first.groupBy("common").count().filter("count > 1").select("common")
+    return later, first.join(several, "common").select("first.*")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches):
-            places = part["places"].flatten().to_numpy(zero_copy_only=False)
-            owners = np.repeat(np.arange(len(texts)), part["places"].value_lengths().to_numpy(zero_copy_only=False))
-            start = ranges(places >> 7, places & 127)
-            owners = np.repeat(owners, places & 127)
-            at = texts.offsets[owners] + start
-            yield pa.RecordBatch.from_pydict({
-                "string": pa.array(hash_spans(texts.data, at, at + length).view(np.int64)),
-                "doc_id": part["doc_id"].take(pa.array(owners)).cast(pa.int64()),
-                "place": pa.array(start * 128 + 1),
-            })
-
-    return docs.select("doc_id", "text", "places").mapInArrow(run, "string long, doc_id long, place long")
 
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
-def _not_first(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that aren't the earliest with their key."""
-    first = rows.groupBy(key).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    found = rows.join(first.filter("n > 1").select(key, "first"), key)
-    return found.filter(F.struct("doc_id", "place") > F.col("first")).select("doc_id", "place")
 
-
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id`` and ``places`` of the strings that also start earlier.
 
-    ``places`` is an array of start * 128 + n: the n strings of ``length`` bytes
-    from that byte on.  "Earlier" means a smaller ``doc_id``, or a smaller start
-    in the same document.
+    A place holds a start in bytes (from bit 14 on) and how many strings from there
+    on are meant (the lowest 7 bits).  "Earlier" means a smaller ``doc_id``, or a
+    smaller start in the same document.
     """
-    several = _run_rows(docs, length, "anchor long").groupBy("anchor").count().filter("count > 1").select("anchor")
-    rows = _run_rows(docs, length, "anchor long, run long, doc_id long, place long")
-    rows = materialize(rows.join(several, "anchor"))
-    whole = _not_first(rows, "run")
-
-    first = rows.groupBy("anchor", "run").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    mixed_anchors = first.groupBy("anchor").count().filter("count > 1").select("anchor")
-    open_runs = first.join(mixed_anchors, "anchor").select("first.*")
-    open_runs = open_runs.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    strings = materialize(_string_rows(docs.join(open_runs, "doc_id"), length))
-    found = whole.unionByName(_not_first(strings, "string"))
-    return found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    anchors = _rows(docs, length, None, only_common=True).groupBy("common").count().filter("count > 1")
+    runs = materialize(_rows(docs, length, None).join(anchors.select("common"), "common"))
+    found, open_runs = _settle(runs)
+    texts = materialize(docs.select("doc_id", "text").join(_by_document(open_runs), "doc_id"))
+    later, open_pieces = _settle(materialize(_rows(texts, length, PIECE)))
+    strings = _rows(texts.drop("places").join(_by_document(open_pieces), "doc_id"), length, 1)
+    last, _ = _settle(materialize(strings))
+    return _by_document(found.unionByName(later).unionByName(last))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -> DataFrame:
@@ -160,7 +179,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
             lists = part["places"].fill_null([])
             places = lists.flatten().to_numpy(zero_copy_only=False)
             owners = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
-            start = texts.offsets[owners] + (places >> 7)
+            start = texts.offsets[owners] + (places >> 14)
             cover = np.zeros(texts.size + 1, dtype=np.int32)
             np.add.at(cover, start, 1)
             np.subtract.at(cover, start + (places & 127) + length - 1, 1)
@@ -183,5 +202,5 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
                 made["kept"] = pa.array([bytes(x) for x in kept], pa.binary())
             yield pa.RecordBatch.from_pydict(made)
 
-    found = docs.select("doc_id", "text").join(repeated_spans(docs, length), "doc_id", "left")
+    found = docs.select("doc_id", "text").join(repeated_places(docs, length), "doc_id", "left")
     return found.select("doc_id", "text", "places").mapInArrow(run, columns)
