@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from compare import differences, duck
 from conftest import sample
 from trafficrank import jobs
+from trafficrank.daily_job import arguments
 from trafficrank.operators.ranking import RANKING_CHAIN_SQL
 from trafficrank.operators.rollups import DAILY_ACCESS_SQL
 from trafficrank.plans.backfill import backfill, backfilled_ranking, finished_days
-from trafficrank.plans.daily import rank_days, run_daily
+from trafficrank.plans.daily import rank_days, rank_tables, run_daily
+from trafficrank.plans.outputs import write_and_read_days
 from trafficrank.plans.upsert import apply_batches, batch_hours, stored_access
 from trafficrank.sources.tables import read_table
 from trafficrank.sources.tsv import RANKING_LINE, read_tsv, write_tsv
@@ -38,6 +40,17 @@ def test_tsv_refuses_line_breaks(spark, scratch):
         write_tsv(df, f"{scratch}/t", ["domain", "score", "rank"], ("pdate",))
 
 
+def test_tsv_keeps_the_name_null(spark, scratch):
+    # Made-up rows: a name spelt null, an empty name and a NULL score.
+    rows = [(1, "null", 2.0, 1), (1, "", None, 2)]
+    schema = "pdate int, domain string, score double, rank bigint"
+    write_tsv(spark.createDataFrame(rows, schema), f"{scratch}/t", ["domain", "score", "rank"], ("pdate",))
+    back = read_tsv(spark, f"{scratch}/t", RANKING_LINE).orderBy("rank").collect()
+    assert [(r.domain, r.score, r.rank) for r in back] == [("null", 2.0, 1), ("", None, 2)]
+    with pytest.raises(Exception):
+        write_tsv(spark.createDataFrame([(1, None, 1.0, 1)], schema), f"{scratch}/u", ["domain"], ("pdate",))
+
+
 def test_text_round_trip_is_exact(spark):
     root = sample("sf0.01")
     lines = jobs.ranking_tsv_text(spark, root)
@@ -126,3 +139,31 @@ def test_day_without_candidates_publishes_an_empty_ranking(spark, scratch):
     got = rank_days(spark, root, f"{scratch}/out", [19990101])
     assert got.count() == 0
     assert got.columns == ["pdate", "domain", "score", "rank"]
+
+
+def test_overwrite_replaces_a_day_that_has_no_candidates_now(spark, scratch):
+    root = sample("sf0.01")
+    trends, access, slots = (read_table(spark, root, n) for n in ("trends", "access", "interval_access"))
+    days = [20260225, 20260226]
+    assert rank_tables(spark, trends, access, slots, f"{scratch}/out", days).where("pdate = 20260225").count() > 0
+    later = trends.where("pdate != 20260225")
+    again = rank_tables(spark, later, access, slots, f"{scratch}/out", days, mode="overwrite")
+    fresh = rank_tables(spark, later, access, slots, f"{scratch}/fresh", days)
+    assert again.where("pdate = 20260225").count() == 0
+    assert sorted(again.collect()) == sorted(fresh.collect())
+
+
+def test_overwrite_leaves_no_slot_of_an_earlier_run(spark, scratch):
+    rows = [(20240101, n, 1, "www.a.example", "10.0.0.1") for n in (3, 4, 5)] + [(20240102, 7, 1, "www.a.example", "10.0.0.1")]
+    schema = "pdate int, pnum int, rtype int, fqdn string, client_ip string"
+    write_and_read_days(spark.createDataFrame(rows, schema), f"{scratch}/t", "overwrite", ("pnum",))
+    got = write_and_read_days(spark.createDataFrame(rows[:1], schema), f"{scratch}/t", "overwrite", ("pnum",))
+    assert sorted((r.pdate, r.pnum) for r in got.collect()) == [(20240101, 3), (20240102, 7)]
+
+
+def test_command_arguments():
+    found = arguments(["2026", "2", "27", "in", "out", "--overwrite"])
+    assert (found.year, found.month, found.day, found.in_root, found.out_root) == (2026, 2, 27, "in", "out")
+    assert found.overwrite
+    with pytest.raises(SystemExit):
+        arguments(["2026", "2", "30", "in", "out"])

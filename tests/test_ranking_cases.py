@@ -205,16 +205,3 @@ def test_custom_list_patterns_and_original_ranks(spark):
     assert [(r.domain, r.rank) for r in renumbered.orderBy("rank").collect()] == [("www.a.example", 1), ("c.example", 2)]
     kept = filtered_ranking(ranking, patterns=(r"(^|\.)ads\.",), rerank=False)
     assert [(r.domain, r.rank) for r in kept.orderBy("rank").collect()] == [("www.a.example", 1), ("c.example", 4)]
-
-
-def test_large_candidate_lists_skip_the_slot_prefilter(spark, monkeypatch):
-    from conftest import sample
-    from trafficrank import jobs
-    from trafficrank.operators import preference
-
-    root = sample("sf0.01")
-    filtered = sorted(jobs.daily_ranking(spark, root).collect())
-    monkeypatch.setattr(preference, "CANDIDATE_BROADCAST_LIMIT", -1)
-    unfiltered = sorted(jobs.daily_ranking(spark, root).collect())
-    assert [(r.pdate, r.domain, r.rank) for r in filtered] == [(r.pdate, r.domain, r.rank) for r in unfiltered]
-    assert all(abs(a.score - b.score) < 1e-9 for a, b in zip(filtered, unfiltered))

@@ -94,3 +94,25 @@ def test_request_rate_windows(spark, scratch):
     assert got[("00:10", 1)] == (2, 1, 1)
     assert got[("23:50", 1)] == (5, 1, 0)
     assert got[("12:00", 1)] == (4, 1, 1)
+
+
+def test_a_late_file_loses_only_its_copies(spark, scratch):
+    # The second file arrives after one from five hours later, and repeats a row.
+    early = _row(at(D1, "01:00:00"), at(D1, "01:00:01"), "10.0.0.9", "www.late.example", cnt=2)
+    _feed(spark, f"{scratch}/feed", [*PART_ONE, _row(at(D1, "06:00:00"), at(D1, "06:00:01"), "10.0.0.1", "www.b.example")])
+    S.ingest_requests(S.requests_stream(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/ck")
+    _feed(spark, f"{scratch}/feed", [early, PART_ONE[0]])
+    S.ingest_requests(S.requests_stream(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/ck")
+    names = sorted(r.fqdn for r in S.ingested(spark, f"{scratch}/out").collect())
+    assert names == ["WWW.A.example.", "www.a.example", "www.b.example", "www.b.example", "www.late.example"]
+
+
+def test_all_slots_close_at_the_end(spark, scratch):
+    feed = f"{scratch}/feed"
+    _feed(spark, feed, PART_ONE + PART_TWO)
+    S.slot_activity(S.requests_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")
+    assert S.closed_slots(spark, f"{scratch}/out").count() == 0
+    S.end_stream(spark, feed)
+    S.slot_activity(S.requests_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")
+    got = sorted((r.pdate, r.pnum, r.client_ip) for r in S.closed_slots(spark, f"{scratch}/out").collect())
+    assert got == [(20240301, 0, "10.0.0.1"), (20240301, 1, "10.0.0.2"), (20240301, 72, "10.0.0.3"), (20240302, 6, "10.0.0.4")]

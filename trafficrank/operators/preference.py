@@ -44,11 +44,6 @@ def select_candidates(trends: DataFrame, params: RankingParams = DEFAULT) -> Dat
     ).select("pdate", F.col("fqdn").alias("domain"), "req", "client_cnt")
 
 
-# Candidate lists up to this many (day, name) rows (about 100 MB) are
-# broadcast to filter access and slot rows.
-CANDIDATE_BROADCAST_LIMIT = 2_000_000
-
-
 def clean_access(access: DataFrame, params: RankingParams = DEFAULT) -> DataFrame:
     """Access rows of one record type with a client and a count; exact
     repeats count once."""
@@ -63,20 +58,16 @@ def candidate_access(
     access: DataFrame,
     candidates: DataFrame,
     params: RankingParams = DEFAULT,
-    candidate_count: int | None = None,
 ) -> DataFrame:
     """Client-name rows restricted to the day's candidates.
 
-    A semi join, so a candidate listed twice never duplicates votes.  With
-    ``candidate_count`` at most CANDIDATE_BROADCAST_LIMIT the candidates
-    are broadcast; otherwise Spark shuffles both sides and adaptive
-    execution splits the partitions of very popular names.
+    A semi join, so a candidate listed twice never duplicates votes.
+    Adaptive execution broadcasts a short candidate list and splits the
+    partitions of very popular names otherwise.
     Columns: pdate, domain, sld, ip, req.
     """
     rows = clean_access(access, params)
     names = candidates.select("pdate", F.col("domain").alias("fqdn"))
-    if candidate_count is not None and candidate_count <= CANDIDATE_BROADCAST_LIMIT:
-        names = F.broadcast(names)
     kept = rows.join(names, on=["pdate", "fqdn"], how="left_semi")
     return kept.select(
         "pdate",
@@ -87,18 +78,10 @@ def candidate_access(
     )
 
 
-def candidate_slots(intervals: DataFrame, candidates: DataFrame, candidate_count: int) -> DataFrame:
-    """Slot rows worth aggregating for the ranking.
-
-    With a candidate list of checked size the rows are reduced to candidate
-    names by a broadcast semi join (no shuffle).  A larger list is not
-    joined here: shuffling every slot row by name only to filter it would
-    cost more than aggregating all pairs, which the join with candidate
-    pairs filters afterwards."""
-    if candidate_count <= CANDIDATE_BROADCAST_LIMIT:
-        names = F.broadcast(candidates.select("pdate", F.col("domain").alias("fqdn")))
-        return intervals.join(names, ["pdate", "fqdn"], "left_semi")
-    return intervals
+def candidate_slots(intervals: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Slot rows of the day's candidate names, the only ones that can count."""
+    names = candidates.select("pdate", F.col("domain").alias("fqdn"))
+    return intervals.join(names, ["pdate", "fqdn"], "left_semi")
 
 
 def max_request_volume(pairs: DataFrame) -> DataFrame:

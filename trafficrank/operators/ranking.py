@@ -99,10 +99,9 @@ class DailyStages:
     def __init__(self, trends, access, intervals, params: RankingParams, weights: DataFrame | None):
         self.params = params
         self.candidates = select_candidates(trends, params)
-        count = self.candidates.count()
-        self.pairs = candidate_access(access, self.candidates, params, count)
+        self.pairs = candidate_access(access, self.candidates, params)
         self.max_volume = max_request_volume(self.pairs)
-        slots = candidate_slots(intervals, self.candidates, count)
+        slots = candidate_slots(intervals, self.candidates)
         self.durations = active_duration(slots, params)
         self.fqdn_stats = client_fqdn_stats(access, params)
         self.sld_stats = client_sld_stats(access, params)

@@ -3,46 +3,30 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficrank.functions.time import utc_pdate
 from trafficrank.operators.rollups import LOG_COLUMNS
+from trafficrank.session import materialize
 
 CLIENT_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_clients(log: DataFrame, k: int = 1000) -> DataFrame:
-    """Per UTC day and name, a bottom-k (KMV) estimate of distinct clients.
+def approx_distinct_clients(log: DataFrame, bits: int = 12) -> DataFrame:
+    """Per UTC day and name, an estimate of its distinct clients.
 
-    Each client address is hashed to 64 bits.  Per name only the k smallest
-    distinct hashes are kept: the rank filter lets Spark keep at most k
-    hashes per name inside every partition before the shuffle, so memory per
-    group is bounded however popular the name.  A name with fewer than k
-    distinct hashes gets its exact count; otherwise the estimate is
-    (k - 1) / U, U being the k-th smallest hash scaled to (0, 1), with a
-    relative standard error of about 1 / sqrt(k - 2) (3% at k = 1000;
-    Spark applies the per-partition limit for k up to
-    spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default).
+    One HyperLogLog sketch per name, of at most 2 ** ``bits`` bytes, is filled
+    inside every partition; only sketches are shuffled and merged.  The relative
+    standard error is about 1.6% at 12 bits, and small counts are exact.
     Repeated rows cannot change it.  Columns: pdate, fqdn, clients_est."""
-    # Distinct (day, name, hash) first: map-side aggregation collapses the
-    # repeats of a busy client before any shuffle, so the per-partition
-    # limit below keeps at most k rows per name.
-    hashed = (
+    sketch = F.hll_sketch_agg("client_ip", F.lit(bits))
+    return (
         log.where(F.col("client_ip").isNotNull())
-        .select(utc_pdate("ts").alias("pdate"), "fqdn", F.xxhash64("client_ip").alias("h"))
-        .distinct()
-    )
-    w = Window.partitionBy("pdate", "fqdn").orderBy("h")
-    smallest = hashed.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
-    # Signed 64-bit hash to a fraction in (0, 1).
-    unit = (F.col("h").cast("double") + F.lit(2.0**63) + F.lit(1.0)) / F.lit(2.0**64)
-    per_name = smallest.groupBy("pdate", "fqdn").agg(F.count(F.lit(1)).alias("n"), F.max(unit).alias("u"))
-    estimate = F.when(F.col("n") < k, F.col("n")).otherwise(
-        F.round(F.lit(float(k - 1)) / F.col("u"))
+        .groupBy(utc_pdate("ts").alias("pdate"), "fqdn")
+        .agg(F.hll_sketch_estimate(sketch).cast("long").alias("clients_est"))
     )
-    return per_name.select("pdate", "fqdn", estimate.cast("long").alias("clients_est"))
 
 
 def _misra_gries(counters: int):
@@ -53,7 +37,8 @@ def _misra_gries(counters: int):
     subtracted from all and non-positive counters are dropped.  Each
     counter then underestimates the partition's true count by at most
     partition_total / (counters + 1); summaries of all partitions add up to
-    a summary of the whole day with the same bound on the day's total."""
+    a summary of the whole day with the same bound on the day's total.  The
+    partition's total itself comes with a NULL name."""
 
     def prune(summary: pd.Series) -> pd.Series:
         if len(summary) <= counters:
@@ -64,7 +49,9 @@ def _misra_gries(counters: int):
 
     def run(batches):
         summaries: dict[int, pd.Series] = {}
+        totals = pd.Series(dtype="int64")
         for batch in batches:
+            totals = totals.add(batch.groupby("pdate")["w"].sum(), fill_value=0)
             sums = batch.groupby(["pdate", "fqdn"], sort=False)["w"].sum()
             for day, part in sums.groupby(level=0, sort=False):
                 part = part.droplevel(0)
@@ -74,6 +61,8 @@ def _misra_gries(counters: int):
         for day, summary in summaries.items():
             if len(summary):
                 yield pd.DataFrame({"pdate": day, "fqdn": summary.index, "est": summary.values.astype("int64")})
+        if len(totals):
+            yield pd.DataFrame({"pdate": totals.index, "fqdn": None, "est": totals.values.astype("int64")})
 
     return run
 
@@ -102,9 +91,9 @@ def approx_heavy_hitters(
             T.StructField("est", T.LongType()),
         ]
     )
-    summaries = weighted.mapInPandas(_misra_gries(counters), summary_schema)
-    estimates = summaries.groupBy("pdate", "fqdn").agg(F.sum("est").alias("requests_est"))
-    totals = weighted.groupBy("pdate").agg(F.sum("w").alias("total"))
+    summaries = materialize(weighted.where("fqdn IS NOT NULL").mapInPandas(_misra_gries(counters), summary_schema))
+    estimates = summaries.where("fqdn IS NOT NULL").groupBy("pdate", "fqdn").agg(F.sum("est").alias("requests_est"))
+    totals = summaries.where("fqdn IS NULL").groupBy("pdate").agg(F.sum("est").alias("total"))
     return (
         estimates.join(F.broadcast(totals), "pdate")
         .where(F.col("requests_est") >= F.col("total") * F.lit(share - error))

@@ -16,11 +16,6 @@ from trafficrank.params import RankingParams
 
 DEFAULT = RankingParams()
 
-# Above this many hot clients the list of them is joined by shuffle, not
-# broadcast.
-HOT_BROADCAST_LIMIT = 100_000
-
-
 def ballot_order(digits: int | None) -> list:
     """Preference order: mean descending (rounded so exact ties tie), NULL
     last, then domain ascending."""
@@ -45,13 +40,11 @@ def rank_ballots(prefs: DataFrame, params: RankingParams = DEFAULT) -> DataFrame
         .where(F.col("n") > params.hot_ballot_rows)
         .select("pdate", "ip")
     )
-    hot_count = hot.count()
-    if hot_count == 0:
+    if hot.isEmpty():
         numbered = window_number(rows, ["pdate", "ip"], order, "index")
     else:
-        hot_side = F.broadcast(hot) if hot_count <= HOT_BROADCAST_LIMIT else hot
-        cold = rows.join(hot_side, ["pdate", "ip"], "left_anti")
-        warm = rows.join(hot_side, ["pdate", "ip"], "left_semi")
+        cold = rows.join(hot, ["pdate", "ip"], "left_anti")
+        warm = rows.join(hot, ["pdate", "ip"], "left_semi")
         numbered = window_number(cold, ["pdate", "ip"], order, "index").unionByName(
             number_rows(warm, ["pdate", "ip"], order, "index")
         )

@@ -2,8 +2,7 @@
 
 A day counts as finished only when a marker ``_finished/pdate=D`` exists,
 written after all of the day's outputs.  A rerun skips finished days and
-replaces every output of an unfinished day as a whole (dynamic partition
-overwrite), so a stop mid-day never leaves half a day in the result.
+replaces every output of an unfinished day as a whole, so a stop mid-day never leaves half a day in the result.
 """
 
 from __future__ import annotations

@@ -93,18 +93,17 @@ def rank_tables(
     trends, access, intervals = only_days(trends), only_days(access), only_days(intervals)
 
     def stage(df: DataFrame, name: str) -> DataFrame:
-        return write_and_read_days(df, f"{out}/{name}", mode).where(F.col("pdate").isin(days))
+        return write_and_read_days(df, f"{out}/{name}", mode, days=days).where(F.col("pdate").isin(days))
 
     candidates = select_candidates(trends, params)
-    write_tsv_days(candidates, f"{out}/candidates", ["domain", "req", "client_cnt"], mode)
+    write_tsv_days(candidates, f"{out}/candidates", ["domain", "req", "client_cnt"], mode, days)
     candidates = read_lines(spark, f"{out}/candidates", ("pdate",)).where(F.col("pdate").isin(days)).select(
         "pdate", F.split("value", "\t").getItem(0).alias("domain")
     )
 
-    count = candidates.count()
-    pairs = candidate_access(access, candidates, params, count)
+    pairs = candidate_access(access, candidates, params)
     max_volume = stage(max_request_volume(pairs), "max_volume")
-    slots = candidate_slots(intervals, candidates, count)
+    slots = candidate_slots(intervals, candidates)
     preferences = stage(
         preference_scores(pairs, active_duration(slots, params), max_volume, params), "preferences"
     )
@@ -114,7 +113,7 @@ def rank_tables(
     weighted = stage(weighted_ballots(rank_ballots(preferences, params), weights), "weighted_ballots")
 
     ranking = global_rank(borda_scores(weighted, params.depth), params.score_digits)
-    write_tsv_days(ranking, f"{out}/ranking", ["domain", "score", "rank"], mode)
+    write_tsv_days(ranking, f"{out}/ranking", ["domain", "score", "rank"], mode, days)
     published = read_tsv(spark, f"{out}/ranking", RANKING_LINE).where(F.col("pdate").isin(days))
     # One file per day in rank order: all of a day's top rows go to one task.
     top = (
@@ -122,7 +121,7 @@ def rank_tables(
         .repartition("pdate")
         .sortWithinPartitions("pdate", "rank")
     )
-    write_tsv_days(top, f"{out}/top", ["domain", "score", "rank"], mode)
+    write_tsv_days(top, f"{out}/top", ["domain", "score", "rank"], mode, days)
     return published.select("pdate", "domain", "score", "rank")
 
 

@@ -26,9 +26,9 @@ def build_rollups(spark: SparkSession, log: DataFrame, rollup_root: str, mode: s
     root = rollup_root.rstrip("/")
     days = [r.pdate for r in log.select(utc_pdate("ts").alias("pdate")).distinct().orderBy("pdate").collect()]
     check_free(spark, [f"{root}/access", f"{root}/trends", f"{root}/interval_access"], days, mode)
-    access = write_and_read_days(daily_access(log), f"{root}/access", mode)
-    trends = write_and_read_days(daily_trends(log), f"{root}/trends", mode)
-    intervals = write_and_read_days(interval_activity(log), f"{root}/interval_access", mode, ("pnum",))
+    access = write_and_read_days(daily_access(log), f"{root}/access", mode, days=days)
+    trends = write_and_read_days(daily_trends(log), f"{root}/trends", mode, days=days)
+    intervals = write_and_read_days(interval_activity(log), f"{root}/interval_access", mode, ("pnum",), days)
     return days, (trends, access, intervals)
 
 

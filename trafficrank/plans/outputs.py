@@ -34,33 +34,54 @@ def check_free(spark: SparkSession, paths: Iterable[str], days: Iterable[int], m
             raise FileExistsError(f"output {path} already holds days {taken}; pass mode='overwrite'")
 
 
-def _writer(df: DataFrame, mode: str):
-    if mode == OVERWRITE:
-        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return df.write.mode("append")
-
-
-def write_parquet_days(df: DataFrame, path: str, mode: str, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write ``df`` partitioned by pdate (and ``extra_partitions``); with
-    overwrite, only the days present in ``df`` are replaced.
+def _replace_days(
+    df: DataFrame, path: str, days: Iterable[int] | None, extra_partitions: tuple[str, ...] = (), text: bool = False
+) -> None:
+    """Empty the stored days that an overwriting run stands for, so that no
+    partition of an earlier run stays, even where the new one has no rows.
+
+    ``days`` are the days of the run; by default, those present in ``df``."""
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        return
+    if days is None:
+        days = [r.pdate for r in df.select("pdate").distinct().collect() if r.pdate is not None]
+    rows = df.limit(0).drop("pdate") if not text else spark.createDataFrame([], "value string")
+    for day in existing_days(spark, path, days):
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if extra_partitions:
+            writer = writer.partitionBy(*extra_partitions)
+        writer.format("text" if text else "parquet").save(day_folder(path, day))
+
+
+def write_parquet_days(
+    df: DataFrame, path: str, mode: str, extra_partitions: tuple[str, ...] = (), days: Iterable[int] | None = None
+) -> None:
+    """Write ``df`` partitioned by pdate (and ``extra_partitions``).  With
+    overwrite, each of ``days`` (default: the days in ``df``) is replaced as a
+    whole; other modes add to the folder.
 
     The rebalance hint lets adaptive execution split a large day into
     tasks of the advisory size and merge small slots, so each folder gets a
     few files of useful size instead of one file per task and folder."""
+    if mode == OVERWRITE:
+        _replace_days(df, path, days, extra_partitions)
     cols = ("pdate", *extra_partitions)
-    _writer(df.hint("rebalance", *cols), mode).partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
 
 
-def write_tsv_days(df: DataFrame, path: str, columns: list[str], mode: str) -> None:
-    """Write ``columns`` as tab-separated lines, one folder per day."""
+def write_tsv_days(df: DataFrame, path: str, columns: list[str], mode: str, days: Iterable[int] | None = None) -> None:
+    """Write ``columns`` as tab-separated lines, one folder per day; ``mode``
+    and ``days`` as in ``write_parquet_days``."""
     if mode == OVERWRITE:
-        write_tsv(df, path, columns, ("pdate",), "overwrite", {"partitionOverwriteMode": "dynamic"})
-    else:
-        write_tsv(df, path, columns, ("pdate",), "append")
+        _replace_days(df, path, days, text=True)
+    write_tsv(df, path, columns, ("pdate",), "append")
 
 
-def write_and_read_days(df: DataFrame, path: str, mode: str, extra_partitions: tuple[str, ...] = ()) -> DataFrame:
+def write_and_read_days(
+    df: DataFrame, path: str, mode: str, extra_partitions: tuple[str, ...] = (), days: Iterable[int] | None = None
+) -> DataFrame:
     """Write ``df`` by day and return the written table, read back with the
     known schema (no footer scan to infer it)."""
-    write_parquet_days(df, path, mode, extra_partitions)
+    write_parquet_days(df, path, mode, extra_partitions, days)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,8 +3,7 @@
 A batch is every log row received within one UTC hour.  The store holds the
 distinct clean log rows seen so far (partitioned by pdate) and the access
 table built from them.  Applying a batch appends its unseen rows, then
-rebuilds only the day partitions the batch touches and replaces them
-(dynamic overwrite), then records the batch hour.  Every step can be
+rebuilds only the day partitions the batch touches and replaces them, then records the batch hour.  Every step can be
 repeated: a re-sent or re-run batch adds no row twice, and a run stopped
 half-way is completed by running the batch again.
 """
@@ -42,7 +41,10 @@ def apply_batches(spark: SparkSession, log: DataFrame, store: str, hours: Sequen
     pending = sorted(set(int(h) for h in hours) - applied_batches(spark, root))
     if not pending:
         return []
-    batch = clean_requests(log.where(batch_hour().isin(pending)))
+    # the range prunes row groups, as the log is stored in order of arrival
+    first, last = (F.timestamp_micros(F.lit(h * MICROS_PER_HOUR)) for h in (pending[0], pending[-1] + 1))
+    arrived = log.where((F.col("received_at") >= first) & (F.col("received_at") < last))
+    batch = clean_requests(arrived.where(batch_hour().isin(pending)))
     seen_path, access_path = f"{root}/rows", f"{root}/access"
     days = [r.pdate for r in batch.select("pdate").distinct().collect()]
     if days:

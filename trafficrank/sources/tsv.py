@@ -1,9 +1,10 @@
 """Headerless tab-separated text lists: the published ranking format.
 
 Fields are joined with single tabs, with no quoting or escaping; a NULL
-prints as ``null`` and a double in Java's shortest round-trip form (for
-example ``1.0E7``).  Text containing a tab, carriage return or line feed
-cannot be written and fails the job instead.
+number prints as ``null`` and a double in Java's shortest round-trip form (for
+example ``1.0E7``).  Text that is NULL or contains a tab, carriage return or
+line feed cannot be written and fails the job instead; the text ``null`` is a
+name like any other.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ _BREAKS = "[\t\r\n]"
 def _field(df: DataFrame, name: str) -> Column:
     text = F.col(name).cast("string")
     if isinstance(df.schema[name].dataType, T.StringType):
-        text = F.when(
+        text = F.when(F.col(name).isNull(), F.raise_error(F.lit(f"NULL in text column {name}"))).when(
             F.col(name).rlike(_BREAKS),
             F.raise_error(F.concat(F.lit(f"tab or line break in column {name}: "), F.col(name))),
         ).otherwise(F.col(name))
@@ -81,7 +82,9 @@ def parse_tsv(lines: DataFrame, schema: T.StructType, keep_line: bool = False) -
     """Split text lines into the declared columns (by position)."""
     parts = F.split(F.col("value"), "\t", -1)
     fields = [
-        F.when(F.get(parts, i) != "null", F.get(parts, i)).cast(f.dataType).alias(f.name)
+        F.get(parts, i).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.when(F.get(parts, i) != "null", F.get(parts, i)).cast(f.dataType).alias(f.name)
         for i, f in enumerate(schema.fields)
     ]
     extra = [c for c in lines.columns if c != "value"]

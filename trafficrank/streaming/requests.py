@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficrank.functions.names import is_valid_name, normal_name
-from trafficrank.functions.time import MICROS_PER_SLOT, utc_pdate, utc_slot
+from trafficrank.functions.time import utc_pdate, utc_slot
 from trafficrank.operators.rollups import LOG_COLUMNS
 from trafficrank.schemas import DNS_REQUESTS
 from trafficrank.session import list_names, path_exists
 
-# Copies of a row are re-delivered with the same arrival time, next to each
-# other in arrival order; the dedupe state forgets a row an hour after it.
-REDELIVERY_WINDOW = "1 hour"
 SLOT_LATENESS = "48 hours"
+# Record type of the row that ends a finite log; no real record has it.
+END_RTYPE = -1
 
 
 def requests_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -27,11 +30,39 @@ def requests_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
     )
 
 
-def without_redeliveries(stream: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop exact copies of rows (NULL equal to NULL).  The watermark on the
-    arrival time bounds the state: a copy arriving after ``window`` would
-    not be recognised, and none does."""
-    return stream.withWatermark("received_at", window).dropDuplicates(LOG_COLUMNS)
+def end_stream(spark: SparkSession, source: str) -> None:
+    """Add a last row to ``source``, dated far ahead, once a log is complete.
+
+    It moves the event-time watermark past every open slot, so that
+    ``slot_activity`` emits them all.  Requests added later come too late."""
+    end = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+    row = (end, end, 0, "", "", None, END_RTYPE, 0)
+    spark.createDataFrame([row], DNS_REQUESTS).write.mode("append").parquet(source)
+
+
+def new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Store the log rows of a batch that no earlier batch held, and return them.
+
+    Copies of a row carry its arrival time, so the batch is compared with the
+    stored rows of its own range of arrival times only; late files lose nothing
+    but copies.  Rows are stored under ``batch=<id>/pdate=<day>``; a batch
+    replayed after a failure replaces its own folder."""
+    spark, root = batch.sparkSession, store.rstrip("/")
+    rows = batch.select(*LOG_COLUMNS).where(F.col("rtype") != END_RTYPE).distinct().withColumn("pdate", utc_pdate("ts"))
+    if any(n.startswith("batch=") and int(n.split("=", 1)[1]) < batch_id for n in list_names(spark, root)):
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        seen = spark.read.schema(_STORED).parquet(root).where(F.col("batch") < batch_id)
+        seen = seen.where(F.col("received_at").between(first, last)).drop("batch")
+        same = [rows[c].eqNullSafe(seen[c]) for c in rows.columns]
+        rows = rows.join(seen, reduce(and_, same), "left_anti")
+    folder = f"{root}/batch={batch_id}"
+    rows.write.mode("overwrite").partitionBy("pdate").parquet(folder)
+    return spark.read.schema(T.StructType(_STORED.fields[:-1])).parquet(folder).select(*LOG_COLUMNS)
+
+
+_STORED = T.StructType(
+    DNS_REQUESTS.fields + [T.StructField("pdate", T.IntegerType()), T.StructField("batch", T.LongType())]
+)
 
 
 def _run(query, wait: bool):
@@ -41,16 +72,12 @@ def _run(query, wait: bool):
 
 
 def ingest_requests(stream: DataFrame, out: str, checkpoint: str, wait: bool = True):
-    """Append distinct log rows to a Parquet table partitioned by the UTC day
-    of ``ts``.  The file sink commits each micro-batch once, so a restart
-    from ``checkpoint`` neither loses nor repeats rows."""
-    rows = without_redeliveries(stream).withColumn("pdate", utc_pdate("ts"))
+    """Add the distinct log rows to a Parquet table in folders of batches and
+    UTC days of ``ts``.  A restart from ``checkpoint`` neither loses nor
+    repeats rows."""
     query = (
-        rows.writeStream.format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: new_rows(batch, batch_id, out))
         .option("checkpointLocation", checkpoint)
-        .partitionBy("pdate")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -59,8 +86,7 @@ def ingest_requests(stream: DataFrame, out: str, checkpoint: str, wait: bool = T
 
 def ingested(spark: SparkSession, out: str) -> DataFrame:
     """The rows written by ``ingest_requests``, with the log's columns."""
-    schema = T.StructType(DNS_REQUESTS.fields + [T.StructField("pdate", T.IntegerType())])
-    return spark.read.schema(schema).parquet(out).select(*LOG_COLUMNS)
+    return spark.read.schema(_STORED).parquet(out).select(*LOG_COLUMNS)
 
 
 def slot_activity(
@@ -95,27 +121,12 @@ def slot_activity(
 
 
 def closed_slots(spark: SparkSession, out: str) -> DataFrame:
-    """Slots the stream has emitted so far."""
+    """Slots the stream has emitted so far; all of them after ``end_stream``.
+    Columns: pdate, pnum, rtype, fqdn, client_ip."""
     schema = "pdate int, pnum int, rtype int, fqdn string, client_ip string, window_start timestamp"
     if not path_exists(spark, out):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out)
-
-
-def slots_at_end(spark: SparkSession, out: str, log: DataFrame) -> DataFrame:
-    """Every activity row once the input has ended: the slots the stream
-    closed, plus the still-open slots computed from ``log`` (the complete
-    input).  Slots close in time order, so the open ones are exactly those
-    after the last closed slot.  Columns: pdate, pnum, rtype, fqdn,
-    client_ip."""
-    closed = closed_slots(spark, out)
-    last = closed.select(F.max("window_start")).scalar()
-    rows = log.where(F.col("client_ip").isNotNull() & F.col("request_cnt").isNotNull())
-    start_micros = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_SLOT)) * F.lit(MICROS_PER_SLOT)
-    open_rows = rows.where(
-        F.coalesce(F.timestamp_micros(start_micros.cast("long")) > last, F.lit(True))
-    ).select(utc_pdate("ts").alias("pdate"), utc_slot("ts").alias("pnum"), "rtype", "fqdn", "client_ip")
-    return closed.select("pdate", "pnum", "rtype", "fqdn", "client_ip").unionByName(open_rows).distinct()
+        return spark.createDataFrame([], schema).drop("window_start")
+    return spark.read.schema(schema).parquet(out).where(F.col("rtype") != END_RTYPE).drop("window_start")
 
 
 def _store_state(spark: SparkSession, store: str) -> tuple[list[int], int | None]:
@@ -156,11 +167,15 @@ def _compact(spark: SparkSession, store: str, schema: str, fold) -> int | None:
     return max(newer)
 
 
-def _per_batch(store: str, build):
+def _per_batch(store: str, build, distinct: bool = False):
     """foreachBatch writer: the batch's partial result goes to its own
-    folder, replaced whole if the batch is replayed after a failure."""
+    folder, replaced whole if the batch is replayed after a failure.  With
+    ``distinct``, only rows that no earlier batch held are counted; these are
+    kept under ``<store>/rows``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if distinct:
+            batch = new_rows(batch, batch_id, f"{store.rstrip('/')}/rows")
         build(batch).write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch={batch_id}")
 
     return write
@@ -172,15 +187,13 @@ def daily_counts(stream: DataFrame, store: str, checkpoint: str, rtype: int | No
     rows = stream.where(F.col("client_ip").isNotNull() & F.col("request_cnt").isNotNull())
     if rtype is not None:
         rows = rows.where(F.col("rtype") == rtype)
-    distinct = without_redeliveries(rows)
-
     def build(batch: DataFrame) -> DataFrame:
         return batch.groupBy(utc_pdate("ts").alias("pdate"), "fqdn", "client_ip").agg(
             F.sum("request_cnt").alias("requests")
         )
 
     query = (
-        distinct.writeStream.foreachBatch(_per_batch(store, build))
+        rows.writeStream.foreachBatch(_per_batch(store, build, distinct=True))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -270,15 +283,13 @@ def current_first_seen(spark: SparkSession, store: str) -> DataFrame:
 def request_rate(stream: DataFrame, store: str, checkpoint: str, wait: bool = True):
     """Requests per ten-minute window (aligned to UTC midnight) and record
     type, kept as per-batch partial sums per client."""
-    distinct = without_redeliveries(stream)
-
     def build(batch: DataFrame) -> DataFrame:
         return batch.groupBy(F.window("ts", "10 minutes").start.alias("window_start"), "rtype", "client_ip").agg(
             F.sum("request_cnt").alias("requests"), F.count(F.lit(1)).alias("rows")
         )
 
     query = (
-        distinct.writeStream.foreachBatch(_per_batch(store, build))
+        stream.writeStream.foreachBatch(_per_batch(store, build, distinct=True))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
