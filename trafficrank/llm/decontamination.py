@@ -82,7 +82,7 @@ class ItemWindows:
         # How many known words follow one another from each position on.
         breaks = np.union1d(np.flatnonzero(words == 0), first[1:])
         at = np.flatnonzero(self.openers[words])
-        runs = breaks[np.searchsorted(breaks, at)] - at if len(at) else at
+        runs = breaks[np.searchsorted(breaks, at, side="right")] - at if len(at) else at
         at, runs = at[runs >= self.shortest], runs[runs >= self.shortest]
 
         # The suffix array of this share, and the range of each test suffix.
