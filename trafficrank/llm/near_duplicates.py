@@ -13,9 +13,9 @@ into bands.  Documents that can be similar lie in the same or neighbouring bands
 each is sketched for its own band and the next.
 
 Copies have the same set and count as one.  Inside a group with an equal word,
-documents are compared with a few leaders.  What is linked by then needs no more
-comparisons; leaders leave the group, and the rest goes on with new ones until
-every pair is linked, directly or not, or has been compared.
+documents are compared with one leader, then with a few.  What is linked by then
+needs no more comparisons; leaders leave the group, and the rest goes on with new
+ones until every pair is linked, directly or not, or has been compared.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ LARGE, TELLING = 60, 3
 #: Bits of a second, fixed-size sketch that rules out pairs before they are compared.
 PARITY_BITS = 256
 PARITIES = [f"parity{k}" for k in range(PARITY_BITS // 64)]
+#: How many of its keys a document carries along to tell where else a pair meets.
+LOWEST = 8
 
 
 def shingle_sets(texts: Texts, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -138,8 +140,24 @@ def _shingles(texts: Texts) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.view(np.int64)))]
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _may_be_similar(size, l_size, parities, l_parities):
+    """Whether sizes and parities leave room for the similarity asked for.
+
+    At most a seventh of both sets may differ, and each difference changes one parity.
+    """
+    changed = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in zip(parities, l_parities))
+    return (100 * F.least(size, l_size) >= SIMILAR * F.greatest(size, l_size)) & (
+        (100 + SIMILAR) * changed <= (100 - SIMILAR) * (size + l_size)
+    )
+
+
+def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    for end in "ab":
+        small = [F.col(c).alias(f"{end}_{c}") for c in ("size", *PARITIES)]
+        pairs = pairs.join(sketches.select(F.col("id").alias(end), *small), end)
+    parities = [[F.col(f"{end}_{c}") for c in PARITIES] for end in "ab"]
+    pairs = pairs.filter(_may_be_similar(F.col("a_size"), F.col("b_size"), *parities)).select("a", "b")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -148,17 +166,34 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _split_leaders(rows: DataFrame, turn: int) -> DataFrame:
-    """Mark the leaders among the ``id``s of each key that has several components.
-
-    The first turn has one leader for each key; later ones have about 8, 64, ...
-    of its ids, and all of them where there are no more than that.
+    """Mark the leaders among the ``id``s of each key that has several components:
+    about 8, 64, ... of its ids, and all of them where there are no more than that.
     """
     keys = rows.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first"), F.count("*").alias("n")
     )
-    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) * F.col("n") < (8**turn if turn else 0) * (1 << 30)
+    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) * F.col("n") < 8**turn * (1 << 30)
     leads = (F.col("id") == F.col("first")) | drawn
-    return rows.join(keys.filter("low != high"), "key").select("key", "id", "size", *PARITIES, "component", leads.alias("leads"))
+    return rows.join(keys.filter("low != high"), "key").select("key", "id", "component", leads.alias("leads"))
+
+
+def _with_leaders(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of an id and a leader of one of its keys that may be similar.
+
+    Similar sets share many keys.  A pair is left to the smallest key that is among
+    the ``LOWEST`` of both, so that it is met once and not at every key.
+    """
+    lowest = rows.groupBy("id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, LOWEST).alias("lowest"))
+    rows = rows.join(materialize(lowest.join(sketches, "id")), "id")
+    columns = ("id", "component", "size", "lowest", *PARITIES)
+    leaders = rows.filter("leads").select("key", *[F.col(c).alias(f"l_{c}") for c in columns])
+    parities = [[F.col(f"{prefix}{c}") for c in PARITIES] for prefix in ("", "l_")]
+    pairs = rows.join(leaders, "key").filter(
+        (F.col("component") != F.col("l_component"))
+        & _may_be_similar(F.col("size"), F.col("l_size"), *parities)
+        & (F.coalesce(F.array_min(F.array_intersect("lowest", "l_lowest")), "key") >= F.col("key"))
+    )
+    return pairs.select(F.greatest("id", "l_id").alias("a"), F.least("id", "l_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -174,40 +209,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "sum1", "sum2"]
     first = sketched.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"))
 
-    rows = sketched.join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    rows = rows.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *PARITIES)
-    shared = rows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high")
-    rows = materialize(rows.join(shared.select("key"), "key"))
-    texts = docs.join(rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    single = sketched.join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
+    sketches = single.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *PARITIES)
+    rows = single.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
+    shared = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
+    rows = materialize(rows.join(shared.select("key", "first"), "key").filter("id != first"))
+
+    pairs = materialize(rows.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sketches = materialize(sketches.join(met, "id"))
+    texts = docs.join(met.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
     sets = with_text_columns(texts, "shingles array<long>", _shingles).withColumnRenamed("doc_id", "id")
     sets = materialize(sets.dropDuplicates(["id"]))
 
-    links = group = None
-    for turn in itertools.count():
-        rows = rows.withColumn("component", F.col("id")) if group is None else (
-            rows.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        )
+    links = materialize(_similar(pairs, sketches, sets))
+    rows = rows.select("key", "id")
+    for turn in itertools.count(1):
+        group = components(links).select(F.col("node").alias("id"), "component")
+        rows = rows.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
         rows = materialize(_split_leaders(rows, turn))
         if rows.isEmpty():
             break
-        leaders = rows.filter("leads").select(
-            "key", *[F.col(c).alias(f"l_{c}") for c in ("id", "size", "component", *PARITIES)]
-        )
-        # at most a seventh of both sets may differ, and each difference changes one parity
-        changed = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"l_{c}"))) for c in PARITIES)
-        apart = (100 - SIMILAR) * (F.col("size") + F.col("l_size"))
-        pairs = rows.join(leaders, "key").filter(
-            (F.col("component") != F.col("l_component"))
-            & (100 * F.least("size", "l_size") >= SIMILAR * F.greatest("size", "l_size"))
-            & ((100 + SIMILAR) * changed <= apart)
-        )
-        pairs = pairs.select(F.greatest("id", "l_id").alias("a"), F.least("id", "l_id").alias("b")).distinct()
-        found = _similar(pairs, sets)
-        links = materialize(found if links is None else links.unionByName(found))
-        group = components(links).select(F.col("node").alias("id"), "component")
-        rows = rows.filter("NOT leads").select("key", "id", "size", *PARITIES)
+        links = materialize(links.unionByName(_similar(_with_leaders(rows, sketches), sketches, sets)))
+        rows = rows.filter("NOT leads").select("key", "id")
 
-    if group is None:
-        group = first.select("id", F.col("id").alias("component"))
     joined = sketched.join(first, same, "left").withColumn("id", F.coalesce("id", "doc_id"))
     return joined.join(group, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
