@@ -46,6 +46,8 @@ PARITY_BITS = 256
 PARITIES = [f"parity{k}" for k in range(PARITY_BITS // 64)]
 #: How many of its keys a document carries along to tell where else a pair meets.
 LOWEST = 8
+#: Bytes of text sketched at once: every word takes some 100 bytes meanwhile.
+SLICE = 1 << 20
 
 
 def shingle_sets(texts: Texts, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +207,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     word have no shingles and no links.  Repeated rows each give a row.
     """
     columns = ["n_shingles long", "sum1 long", "sum2 long", *[f"{c} long" for c in PARITIES], "keys array<long>"]
-    sketched = materialize(with_text_columns(docs, ", ".join(columns), _sketch))
+    sketched = materialize(with_text_columns(docs, ", ".join(columns), _sketch, most=SLICE))
     same = ["n_shingles", "sum1", "sum2"]
     first = sketched.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"))
 
@@ -219,7 +221,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sketches = materialize(sketches.join(met, "id"))
     texts = docs.join(met.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-    sets = with_text_columns(texts, "shingles array<long>", _shingles).withColumnRenamed("doc_id", "id")
+    sets = with_text_columns(texts, "shingles array<long>", _shingles, most=SLICE).withColumnRenamed("doc_id", "id")
     sets = materialize(sets.dropDuplicates(["id"]))
 
     links = materialize(_similar(pairs, sketches, sets))

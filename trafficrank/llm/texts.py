@@ -100,21 +100,23 @@ def with_text_columns(
     make: Callable[[Texts], Sequence[pa.Array]],
     keep: Sequence[str] = ("doc_id",),
     text: str = "text",
+    most: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of ``docs`` and new ones made from whole texts.
 
     ``columns`` declares the new ones as in SQL; ``make`` returns their values
-    for some documents at once.  Every row gives one row, in one pass and
+    for some documents at once, of about ``most`` bytes.  Every row gives one row, in one pass and
     without a shuffle; other columns of ``docs`` aren't read.
     """
     wanted = docs.select(*keep, F.col(text).cast("string").alias(_TEXT))
     added = StructType.fromDDL(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches, _TEXT):
+        for part, texts in slices(batches, _TEXT, most):
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:-1], *make(texts)], [*part.schema.names[:-1], *added.names]
             )
+        pa.default_memory_pool().release_unused()
 
     return wanted.mapInArrow(run, StructType([*wanted.schema.fields[:-1], *added.fields]))
 
