@@ -35,14 +35,14 @@ from trafficrank.session import materialize
 SHINGLE = 5
 SIMILAR = 75
 #: Shingles per sketch word, and how many equal words similar documents must be
-#: expected to have: with 18, one pair in 10 ** 7 at the limit is missed.
+#: expected to have: with 16, one pair in 10 ** 7 at the limit is missed.
 PER_WORD = 4
-EXPECTED = 24
+EXPECTED = 16
 #: From this many words on, words with fewer than ``TELLING`` shingles are left
 #: out: a line that many documents share would make them equal.
 LARGE, TELLING = 60, 3
 #: Bits of a second, fixed-size sketch that rules out pairs before they are compared.
-PARITY_BITS = 256
+PARITY_BITS = 512
 PARITIES = [f"parity{k}" for k in range(PARITY_BITS // 64)]
 #: How many of its keys a document carries along to tell where else a pair meets.
 LOWEST = 8
@@ -168,15 +168,17 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
 
 
 def _split_leaders(rows: DataFrame, turn: int) -> DataFrame:
-    """Mark the leaders among the ``id``s of each key that has several components:
-    about 8, 64, ... of its ids, and all of them where there are no more than that.
+    """Mark the leaders among the ``id``s of each key that has several components.
+
+    Only ids outside a key's largest component need to lead: about 256, 65,536, ...
+    of them, and all where there are no more than that.
     """
-    keys = rows.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first"), F.count("*").alias("n")
-    )
-    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) * F.col("n") < 8**turn * (1 << 30)
-    leads = (F.col("id") == F.col("first")) | drawn
-    return rows.join(keys.filter("low != high"), "key").select("key", "id", "component", leads.alias("leads"))
+    parts = rows.groupBy("key", "component").count()
+    keys = parts.groupBy("key").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"))
+    keys = keys.filter("n > top.count").select("key", F.col("top.component").alias("top"), F.expr("n - top.count").alias("others"))
+    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) * F.col("others") < 256**turn * (1 << 30)
+    leads = (F.col("component") != F.col("top")) & drawn
+    return rows.join(keys, "key").select("key", "id", "component", leads.alias("leads"))
 
 
 def _with_leaders(rows: DataFrame, sketches: DataFrame) -> DataFrame:
