@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.operators import comparison, insights, models, quality, rollups, sketches, suffixes, traffic
+from trafficrank.operators import comparison, insights, models, quality, robustness, rollups, sketches, suffixes, traffic
 from trafficrank.operators.preference import (
     active_duration as _active_duration,
     candidate_access as _candidate_access,
@@ -421,6 +421,25 @@ def client_count_ranking(spark: SparkSession, root: str) -> DataFrame:
     return comparison.client_count_ranking(*_t(spark, root, "trends"))
 
 
+def manipulation_resistance(spark: SparkSession, root: str) -> DataFrame:
+    """How far attackers lift a name by voting, by requests and by clients."""
+    return robustness.lifted_name(*_t(spark, root, "trends", "access", "interval_access"))
+
+
+def publication_delay_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What rankings made soon after midnight miss."""
+    return robustness.delay_effect(*_t(spark, root, "dns_requests"))
+
+
+def ranking_stability_window(spark: SparkSession, root: str) -> DataFrame:
+    """Domains by their average rank over 30 days; days without traffic tables
+    are ranked by their stored scores."""
+    access, history = _t(spark, root, "access", "score_history")
+    earlier = history.join(access.select("pdate").distinct(), "pdate", "left_anti")
+    ranks = daily_ranking(spark, root).select("pdate", "domain", "rank")
+    return robustness.smoothed_ranking(ranks.unionByName(robustness.history_ranks(earlier)))
+
+
 # --- organisation ranking and models ---------------------------------------------
 
 def sld_daily_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,16 @@ EXTERNAL_LISTS = T.StructType(
     ]
 )
 
+SCORE_HISTORY = T.StructType(
+    [
+        T.StructField("pdate", T.IntegerType()),
+        T.StructField("domain", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("request_cnt", T.LongType()),
+        T.StructField("client_cnt", T.LongType()),
+    ]
+)
+
 TABLES = {
     "dns_requests": DNS_REQUESTS,
     "access": ACCESS,
@@ -86,6 +96,7 @@ TABLES = {
     "suffix_rules": SUFFIX_RULES,
     "blocklist": BLOCKLIST,
     "external_lists": EXTERNAL_LISTS,
+    "score_history": SCORE_HISTORY,
 }
 
 RANKING = T.StructType(
