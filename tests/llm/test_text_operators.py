@@ -24,6 +24,8 @@ from trafficrank.llm.token_files import Table, decode, encode, read_token_files,
 from trafficrank.llm.tokens import TextEncoder, default_tokenizer
 from trafficrank.llm.url_filter import Rule, judge_urls
 
+from .conftest import text
+
 
 def _lower(text):
     return text.encode().lower().decode()
@@ -140,6 +142,19 @@ def test_pages_of_common_lines_are_rejected(spark):
     assert {r.doc_id for r in found.where("NOT kept").collect()} == set(range(30))
 
 
+def test_a_shared_line_is_common_whatever_its_length_and_copies(spark):
+    # Made-up pages: a notice longer than their own text, and a menu that copies carry too.
+    notice, menu = text(50, 60), text(51, 12)
+    rows = [(k, f"{notice}\n{text(1000 + k, 5)}", "a") for k in range(25)]
+    rows += [(100 + k, f"{menu}\n{text(2000 + k, 40)}", "b") for k in range(25)]
+    rows += [(200 + k, f"{menu}\n{text(52, 40)}", "b") for k in range(80)]
+    found = judge_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == set(range(25))
+    assert {r.common_words for r in found if r.doc_id < 100} == {60}
+    assert {r.common_words for r in found if r.doc_id >= 100} == {12}
+
+
 def test_lines_on_many_sites_go(spark, docs, nothing):
     notice, rows = "All rights reserved.", []
     for k in range(40):
