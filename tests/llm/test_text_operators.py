@@ -170,6 +170,16 @@ def test_lines_on_many_sites_go(spark, docs, nothing):
     assert remove_spread_lines(docs).count() == docs.count() and remove_spread_lines(nothing).count() == 0
 
 
+def test_shared_lines_go_from_pages_with_little_else(spark):
+    # Made-up pages: a long notice with a few words of their own, and one page copied to all sites.
+    notice, page = text(60, 30), f"{text(61, 20)}\n{text(62, 20)}"
+    rows = [(k, f"{notice}\nown {k}", f"site{k}") for k in range(12)]
+    rows += [(100 + k, f"{notice}\n{page}", f"site{k}") for k in range(12)]
+    found = remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in found} == {k: f"own {k}" for k in range(12)} | {100 + k: page for k in range(12)}
+    assert {r.removed_lines for r in found} == {1}
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(docs, file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)

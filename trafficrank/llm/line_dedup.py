@@ -4,6 +4,9 @@ How far a line spreads is the number of distinct sites that carry it.  One
 HyperLogLog sketch per line counts them; sketches merge in the aggregation, so
 a line on every site costs no more than a rare one.  Where the estimate lies
 near the limit, the sites are counted exactly.
+
+A page that was copied to many sites takes its own lines there.  So a line must
+also be part of as many different texts, counted in the same way.
 """
 
 from __future__ import annotations
@@ -20,25 +23,34 @@ SKETCH_BITS = 12
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """A row for each line with more than blanks: where it is, and its hash."""
+    """A row for each line with more than blanks: where it is, and the hashes of
+    the line and of the text around it."""
     text = F.lower(F.trim(F.regexp_replace("text", r"[\t\r\x0B\f]", " ")))
-    rows = docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    rows = docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), text.alias("text"))
+    rows = rows.select("doc_id", "site", F.xxhash64("text").alias("text"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     rows = rows.withColumn("line", F.trim("line")).filter("line != ''")
-    return rows.select("doc_id", "site", "place", F.length("line").alias("size"), F.xxhash64("line").alias("line"))
+    return rows.select("doc_id", "site", "text", "place", F.xxhash64("line").alias("line"))
+
+
+def _estimate(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS)))
 
 
 def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, margin: float = 0.1) -> DataFrame:
-    """``line`` (hash) and ``sites`` of the lines on at least ``min_sites`` sites.
+    """``line`` (hash), ``sites`` and ``texts`` of the lines on at least
+    ``min_sites`` sites; ``texts`` is how many different texts hold the line.
 
     Estimates within the share ``margin`` of the limit, more than five standard
     errors of the sketch, are replaced by exact counts.
     """
     lines = _lines(docs, site)
-    estimated = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    near = estimated.filter(F.abs(F.col("sites") - min_sites) <= F.lit(max(1.0, margin * min_sites)))
-    exact = lines.join(near.select("line"), "line").groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    clear = estimated.filter(F.col("sites") - min_sites > F.lit(max(1.0, margin * min_sites)))
-    return clear.unionByName(exact.filter(F.col("sites") >= min_sites))
+    edge = max(1.0, margin * min_sites)
+    estimated = lines.groupBy("line").agg(_estimate("site").alias("sites"), _estimate("text").alias("texts"))
+    estimated = estimated.filter(F.col("sites") >= min_sites - edge)
+    near = F.least(F.abs(F.col("sites") - min_sites), F.abs(F.col("texts") - min_sites)) <= edge
+    exact = lines.join(estimated.filter(near).select("line"), "line").groupBy("line")
+    exact = exact.agg(F.count_distinct("site").alias("sites"), F.count_distinct("text").alias("texts"))
+    return estimated.filter(~near).unionByName(exact.filter(F.col("sites") >= min_sites))
 
 
 @F.pandas_udf(StringType())
@@ -54,16 +66,14 @@ def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series(kept, dtype=object)
 
 
-def remove_spread_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, most_removed: float = 0.5
-) -> DataFrame:
+def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites share.
 
     Lines are compared trimmed and in lower case; blank lines stay.  Adds
-    ``removed_lines``, a count.  If more than the share ``most_removed`` of a
-    document's characters would go, it isn't a page with a menu but a copy of
-    other documents, and is left whole: finding copies is the task of
-    deduplication.
+    ``removed_lines``, a count.  A line goes from every document, however much
+    of it that is, if at least ``min_sites`` different texts hold it.  Copies of
+    a page are one text, so they keep what only they share; copies that were
+    changed are different texts.
 
     Null and empty texts stay as they are; documents without a site count as
     those of one more site.  Every row gives one row.  Rows are told apart by
@@ -71,14 +81,12 @@ def remove_spread_lines(
     """
     found = (
         _lines(docs, site)
-        .join(spread_lines(docs, site, min_sites).select("line"), "line")
+        .join(spread_lines(docs, site, min_sites).filter(F.col("texts") >= min_sites).select("line"), "line")
         .groupBy("doc_id")
-        .agg(F.collect_set("place").alias("__places"), F.sum("size").alias("__size"))
+        .agg(F.collect_set("place").alias("__places"))
     )
-    few = F.col("__size") <= most_removed * F.length("text")
     kept: list[Column] = [F.col(c) for c in docs.columns if c not in ("text", "removed_lines")]
-    joined = docs.join(found, "doc_id", "left").withColumn("__places", F.when(few, F.col("__places")))
-    return joined.select(
+    return docs.join(found, "doc_id", "left").select(
         *kept,
         _without("text", "__places").alias("text"),
         F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("removed_lines"),
