@@ -66,6 +66,17 @@ def test_category_model_learns_separable_traffic(spark):
     assert all(0.0 <= r.probability <= 1.0 for r in out.collect())
 
 
+def test_unsure_names_get_their_likeliest_category(spark):
+    # Made-up names with equal traffic: only the shares of the categories tell.
+    kinds = ["ads"] * 4 + ["api"] * 3 + ["cdn"] * 3
+    rows = [(20240101, f"n{i}.example", *[1.0] * len(models.NAME_FEATURES)) for i in range(len(kinds))]
+    features = spark.createDataFrame(rows, ["pdate", "domain", *models.NAME_FEATURES])
+    labels = spark.createDataFrame([(f"n{i}.example", k) for i, k in enumerate(kinds)], "norm string, category string")
+    out = models.label_names(models.category_model(features, labels), features, labels).collect()
+    assert len(out) == len(kinds)
+    assert all(r.predicted == "ads" and 0.3 < r.probability < 0.5 for r in out)
+
+
 def test_flags_always_on_single_target_client(spark):
     rows, slots = [], []
     for c in range(50):
