@@ -16,7 +16,7 @@ from trafficrank.llm.components import components
 from trafficrank.llm.decontamination import verbatim_matches, without_test_items
 from trafficrank.llm.line_dedup import remove_spread_lines, spread_lines
 from trafficrank.llm.line_frequency import judge_lines
-from trafficrank.llm.near_duplicates import near_duplicates
+from trafficrank.llm.near_duplicates import near_duplicates, sketch_columns
 from trafficrank.llm.packing import pack
 from trafficrank.llm.substring_dedup import remove_repeats
 from trafficrank.llm.texts import BLANKS, as_texts, hash_spans, word_spans
@@ -108,6 +108,16 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size, fewer", [(4, 1), (5, 1), (8, 2), (12, 3), (16, 4), (40, 10), (100, 25)])
+def test_similar_short_texts_always_share_a_key(size, fewer):
+    # Made-up texts, and each without its last words: exactly 75% similar, or just above.
+    count = 200_000 // size
+    longer = [" ".join(f"{k}x{j}" for j in range(size + 4)) for k in range(count)]
+    shorter = [" ".join(x.split()[:-fewer]) for x in longer]
+    left, right = (sketch_columns(as_texts(pa.array(x)))[-1].to_pylist() for x in (longer, shorter))
+    assert sum(set(a).isdisjoint(b) for a, b in zip(left, right)) == 0
+
+
 def test_components(spark):
     chain = [(k, k + 1) for k in range(1, 40)] + [(100, 101), (101, 101), (7, 7), (None, 3), (55, 55)]
     found = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}

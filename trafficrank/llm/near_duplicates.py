@@ -8,6 +8,11 @@ enough words, some must be equal (the pigeonhole principle).  Documents with an
 equal word in the same place are compared, first by a small sketch of parities
 whose Hamming distance also bounds the difference, then in full.
 
+A word without shingles says nothing and gives no key.  In a small set, shingles
+may fall into so few words that those with shingles can all differ.  Such a set
+also gives its first shingles, in the order of their hashes, as keys: similar sets
+have one of these in common.
+
 How many words a sketch needs depends on the size of the set, so sizes are cut
 into bands.  Documents that can be similar lie in the same or neighbouring bands;
 each is sketched for its own band and the next.
@@ -29,13 +34,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficrank.llm.components import components
-from trafficrank.llm.texts import BLANKS, LOWER, Texts, hash_spans, mixed, windows, with_text_columns, word_spans
+from trafficrank.llm.texts import BLANKS, LOWER, Texts, hash_spans, mixed, ranges, windows, with_text_columns, word_spans
 from trafficrank.session import materialize
 
 SHINGLE = 5
 SIMILAR = 75
 #: Shingles per sketch word, and how many equal words similar documents must be
-#: expected to have: with 16, one pair in 10 ** 7 at the limit is missed.
+#: expected to have, before those with few shingles are left out.  For large sets
+#: only: about one pair in 10 ** 5 at the limit is missed.
 PER_WORD = 4
 EXPECTED = 16
 #: From this many words on, words with fewer than ``TELLING`` shingles are left
@@ -75,24 +81,33 @@ def shingle_sets(texts: Texts, width: int = SHINGLE) -> tuple[np.ndarray, np.nda
 
 
 def plan(band: int) -> tuple[int, int, int]:
-    """Rounds, words per round and words kept per round for a band of sizes.
+    """The largest size of a band of sizes, its words and the words kept.
 
     Sets of the band have at most ``size`` shingles, and similar ones differ in
-    at most ``apart``.  With more words than that, at least one is equal for
-    certain; where few words are, more rounds guard against an equal word that
-    no shingle was dealt to.  Large sets get fewer words, and no more are kept
-    than needed.
+    at most ``apart``.  With a quarter more words than that, few sets have
+    shingles in so few words that all of these can differ.  Large sets get fewer
+    words, and no more are kept than needed.
     """
     size = math.floor((100 / SIMILAR) ** (band + 1))
     apart = 2 * size * (100 - SIMILAR) // (100 + SIMILAR)
-    words = apart + 1
+    words = math.ceil(1.25 * apart) + 1
     if apart >= LARGE:
         words = round(size / PER_WORD)
-        return 1, words, min(words, math.ceil(EXPECTED / math.exp(-apart / words)))
-    return (1 if apart == 0 or words > 20 else 2 if words > 10 else 3), words, words
+        return size, words, min(words, math.ceil(EXPECTED / math.exp(-apart / words)))
+    return size, words, words
+
+
+def _first_shingles(found: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest hashes of the chosen sets, and whose they are.
+
+    One more than a set can have outside of a similar one, so that the smallest
+    hash that both have is among them.
+    """
+    counts = np.diff(bounds)[chosen] * (100 - SIMILAR) // 100 + 1
+    return found[ranges(bounds[:-1][chosen], counts)], np.repeat(chosen, counts)
 
 
-def _sketch(texts: Texts) -> list[pa.Array]:
+def sketch_columns(texts: Texts) -> list[pa.Array]:
     """Size, two sums that identify the set, its parities, and the keys of its
     sketch words."""
     found, bounds = shingle_sets(texts)
@@ -107,24 +122,30 @@ def _sketch(texts: Texts) -> list[pa.Array]:
     bands[sizes > 0] = np.floor(np.log(sizes[sizes > 0]) / np.log(100 / SIMILAR) + 1e-9)
     keys, holders = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for band in np.unique(np.concatenate([bands[sizes > 0], bands[sizes > 0] + 1])):
-        rounds, words, kept = plan(int(band))
-        rows = np.flatnonzero(((bands == band) | (bands + 1 == band))[owners])
-        for turn in range(rounds):
-            spread = mixed(found[rows] + np.uint64(turn + 1)) if turn else found[rows]
-            place = ((spread >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64)
-            used = np.flatnonzero(place < kept)
-            slot = owners[rows[used]] * kept + place[used]
-            order = np.argsort(slot, kind="stable")
-            slot, values = slot[order], mixed(found[rows[used]][order])
-            heads = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]])) if len(slot) else slot
-            if not len(heads):
-                continue
-            sketch = np.bitwise_xor.reduceat(values, heads)
-            owner, place = np.divmod(slot[heads], kept)
-            telling = np.diff(np.append(heads, len(slot))) >= (TELLING if kept < words else 1)
-            name = np.uint64((int(band) * 64 + turn) << 32) + place.astype(np.uint64)
-            keys.append(mixed(sketch ^ mixed(name))[telling])
-            holders.append(owner[telling])
+        size, words, kept = plan(int(band))
+        members = (sizes > 0) & ((bands == band) | (bands + 1 == band))
+        rows = np.flatnonzero(members[owners])
+        place = ((found[rows] >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64)
+        used = np.flatnonzero(place < kept)
+        slot = owners[rows[used]] * kept + place[used]
+        order = np.argsort(slot, kind="stable")
+        slot, values = slot[order], mixed(found[rows[used]][order])
+        heads = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]])) if len(slot) else slot
+        if not len(heads):
+            continue
+        sketch = np.bitwise_xor.reduceat(values, heads)
+        owner, place = np.divmod(slot[heads], kept)
+        telling = np.diff(np.append(heads, len(slot))) >= (TELLING if kept < words else 1)
+        name = np.uint64(int(band) << 33) + place.astype(np.uint64)
+        keys.append(mixed(sketch ^ mixed(name))[telling])
+        holders.append(owner[telling])
+        if words == kept:
+            # The most that a similar set of the band can differ in.
+            apart = (sizes + np.minimum(size, sizes * 100 // SIMILAR)) * (100 - SIMILAR) // (100 + SIMILAR)
+            loose = np.flatnonzero(members & (np.bincount(owner, minlength=len(texts)) <= apart))
+            first, owner = _first_shingles(found, bounds, loose)
+            keys.append(mixed(mixed(first) ^ mixed(np.array([(int(band) << 33) + (1 << 32)], np.uint64))))
+            holders.append(owner)
     keys, holders = np.concatenate(keys), np.concatenate(holders)
     keys = keys[np.argsort(holders, kind="stable")]
     edges = np.concatenate([[0], np.cumsum(np.bincount(holders, minlength=len(texts)))])
@@ -209,7 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     word have no shingles and no links.  Repeated rows each give a row.
     """
     columns = ["n_shingles long", "sum1 long", "sum2 long", *[f"{c} long" for c in PARITIES], "keys array<long>"]
-    sketched = materialize(with_text_columns(docs, ", ".join(columns), _sketch, most=SLICE))
+    sketched = materialize(with_text_columns(docs, ", ".join(columns), sketch_columns, most=SLICE))
     same = ["n_shingles", "sum1", "sum2"]
     first = sketched.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"))
 
