@@ -1,14 +1,14 @@
 """Remove passages that also stand earlier in the corpus, to the byte.
 
 A byte goes if a string of ``length`` bytes that covers it also starts earlier.
-That asks for the order of all suffixes of the corpus, compared to ``length``
-bytes, but holding or shuffling every suffix would take many times the corpus.
-So suffixes are put in buckets by a sample of positions that covers all strings,
-a bucket is handled at a time, and long ties are settled by the names of samples:
+Sorting the suffixes of the corpus would show these strings, but holding or
+shuffling every suffix would take many times the corpus.  Only equality matters
+here, not order.  So no suffix is sorted and none gets a rank: strings are grouped
+by 64-bit hashes, around a sample of positions that covers all of them:
 
 * The cover sample is chosen by content: of the ``GRAM``-byte grams inside a
   string, the one with the smallest hash is its *anchor*.  Equal strings have
-  equal anchors at the same distance, so each falls into the bucket of its anchor,
+  equal anchors at the same distance, so each falls into the group of its anchor,
   and one position in about 35 is sampled.
 * Neighbouring strings with one anchor form a *run*.  A run is named by the hash
   of all its bytes: equal names settle the ties of all its strings at once.
