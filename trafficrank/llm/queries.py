@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficrank.llm.collocations import collocations
 from trafficrank.llm.decontamination import verbatim_matches
 from trafficrank.llm.language_id import identify, learn_languages
 from trafficrank.llm.line_dedup import remove_spread_lines
@@ -99,3 +100,8 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "token-files")
     write_token_files(_table(spark, folder, "documents"), path, default_tokenizer())
     return read_token_files(spark, path, with_ids=False)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together best."""
+    return collocations(_table(spark, folder, "documents"))
