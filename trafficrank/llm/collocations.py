@@ -8,12 +8,14 @@ the same scan, and long phrases made of rare words are never counted.
 
 Tasks learn what is frequent from ``reached``, a table of fixed size that gives
 the scan after which a slot of phrase hashes was frequent.  Phrases that share a
-slot join in together; that costs counting, never a result.
+slot join in together; that costs counting, never a result.  A last scan counts the
+phrases that may be frequent once more, now by their text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -119,9 +121,12 @@ def _count(docs: DataFrame, reached: np.ndarray, scan: int, shards: int, most_wo
     return counted.groupBy("key", "length", "began").agg(F.sum("n").alias("n"))
 
 
-def _slots(phrases: DataFrame, bits: int) -> np.ndarray:
-    """Which of the 2^bits slots hold the keys; at most 2^bits / 8 bytes arrive."""
-    slot = F.shiftrightunsigned("key", 64 - bits)
+def _slots(phrases: DataFrame, bits: int, skipped: int = 0) -> np.ndarray:
+    """Which of the 2^bits slots hold the keys; at most 2^bits / 8 bytes arrive.
+
+    A slot is ``bits`` bits of the key, after the first ``skipped`` ones.
+    """
+    slot = F.shiftrightunsigned(F.shiftleft("key", skipped), 64 - bits)
     rows = (
         phrases.select(F.bitmap_bucket_number(slot + 1).alias("bucket"), F.bitmap_bit_position(slot + 1).alias("bit"))
         .groupBy("bucket")
@@ -145,8 +150,7 @@ def frequent_phrases(
     ``length`` in words and ``f``, how often it occurs, overlaps included; the
     second ``lang`` and ``n``.  ``docs`` needs ``text`` and ``lang``; other columns
     aren't read.  A-Z count as a-z.  Phrases don't cross ``. , ; : ! ?`` or line
-    breaks.  A null text is empty, and a null language is ``und``.  Words and
-    phrases are told apart by 64-bit hashes.  More ``shards`` start long phrases
+    breaks.  A null text is empty, and a null language is ``und``.  More ``shards`` start long phrases
     earlier, with more and smaller scans.
     """
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "phrases")
@@ -155,62 +159,63 @@ def frequent_phrases(
     dealt.write.option("compression", "zstd").partitionBy("shard").parquet(f"{folder}/shards")
     stored = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
 
+    # what is frequent in all shards has its fair share in one at least
+    share = -(-least // shards)
     reached = np.full(1 << slot_bits, NEVER, dtype=np.int16)
     counts: list[DataFrame] = []
-    complete: list[DataFrame] = []
     scan, last = 0, 0
     while scan < last + shards:
         shard = stored.filter(F.col("shard") == scan % shards)
-        counts.append(materialize(_count(shard, reached, scan, shards, most_words)))
-        circle = counts[-shards:]
-        # a lower bound of the counts so far, from scans that hold a fair share of the phrase
-        frequent = _sums([c.filter(F.col("n") >= -(-least // shards)) for c in circle], least)
-        if scan >= shards - 1:
-            ended = [c.filter(F.col("began") == scan - shards + 1) for c in circle]
-            complete.append(materialize(_sums(ended, least)))
-            frequent = frequent.select("key", "length").union(complete[-1].select("key", "length"))
-        new = _slots(frequent.filter(F.col("length") < most_words), slot_bits) & (reached == NEVER)
+        counts.append(materialize(_count(shard, reached, scan, shards, most_words).filter(F.col("n") >= share)))
+        so_far = _sums(counts[-shards:], share, shards)
+        ended = (F.col("began") == scan - shards + 1) & (F.col("at_most") >= least)
+        frequent = so_far.filter((F.col("at_least") >= least) | ended).filter(F.col("length") < most_words)
+        new = _slots(frequent, slot_bits) & (reached == NEVER)
         scan += 1
         if new.any():
             reached[new] = scan - 1
             last = scan
-    totals = complete[0]
-    for more in complete[1:]:
-        totals = totals.union(more)
-    return _named(stored, totals, slot_bits, most_words)
+    return _exact(stored, _sums(counts, share, shards).filter(F.col("at_most") >= least), slot_bits, most_words, least)
 
 
-def _sums(counts: list[DataFrame], least: int) -> DataFrame:
-    rows = counts[0]
-    for more in counts[1:]:
-        rows = rows.union(more)
-    return rows.groupBy("key", "length").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
+def _sums(counts: list[DataFrame], share: int, shards: int) -> DataFrame:
+    """Bounds of how often each phrase occurs, from the shards where it has a share."""
+    rows = reduce(DataFrame.union, counts)
+    unseen = (share - 1) * (shards - F.count("*"))
+    return rows.groupBy("key", "length", "began").agg(
+        F.sum("n").alias("at_least"), (F.sum("n") + unseen).alias("at_most")
+    )
 
 
-def _named(stored: DataFrame, totals: DataFrame, bits: int, most_words: int) -> tuple[DataFrame, DataFrame]:
-    """Add the texts of the counted phrases, and count the words of each language."""
-    wanted = stored.sparkSession.sparkContext.broadcast(np.packbits(_slots(totals, bits)))
+def _exact(
+    stored: DataFrame, possible: DataFrame, bits: int, most_words: int, least: int
+) -> tuple[DataFrame, DataFrame]:
+    """Texts and exact counts of the possible phrases, and the words of each language."""
+    marks = [np.packbits(_slots(possible, bits, skipped)) for skipped in (0, bits)]
+    shared = stored.sparkSession.sparkContext.broadcast(marks)
 
     def make(phrases: Phrases) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(wanted.value).view(bool)
+        marked, others = (np.unpackbits(x).view(bool) for x in shared.value)
         names = pa.array(phrases.names, pa.string())
-        fields = ["key", "lang", "phrase", "n"]
+        fields = ["lang", "phrase", "length", "f"]
         for length, keys, stands in phrases.lengths(most_words):
             at = np.flatnonzero(stands & marked[(keys >> np.uint64(64 - bits)).astype(np.int64)])
-            found, first = np.unique(keys[at], return_index=True)
+            at = at[others[(keys[at] << np.uint64(bits) >> np.uint64(64 - bits)).astype(np.int64)]]
+            found, first, n = np.unique(keys[at], return_index=True, return_counts=True)
             first = at[first]
             if len(first):
                 language = names.take(pa.array(phrases.language[first]))
-                columns = [pa.array(found.view(np.int64)), language, phrases.written(first, length), pa.nulls(len(first), pa.int64())]
+                sizes = pa.array(np.full(len(first), length, dtype=np.int32))
+                columns = [language, phrases.written(first, length), sizes, pa.array(n.astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, fields)
         n = np.bincount(phrases.language, minlength=len(names)).astype(np.int64)
-        columns = [pa.nulls(len(n), pa.int64()), names, pa.nulls(len(n), pa.string()), pa.array(n)]
+        columns = [names, pa.nulls(len(n), pa.string()), pa.array(np.zeros(len(n), dtype=np.int32)), pa.array(n)]
         yield pa.RecordBatch.from_arrays(columns, fields)
 
-    seen = _over_phrases(stored, "key long, lang string, phrase string, n long", make)
-    seen = materialize(seen.groupBy("key", "lang").agg(F.min("phrase").alias("phrase"), F.sum("n").alias("n")))
-    named = seen.filter("key is not null").join(totals, "key").select("lang", "phrase", F.col("length").cast("int").alias("length"), "f")
-    return materialize(named), seen.filter("key is null and n > 0").select("lang", "n")
+    seen = _over_phrases(stored, "lang string, phrase string, length int, f long", make)
+    seen = seen.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f"))
+    seen = materialize(seen.filter((F.col("f") >= least) | ((F.col("length") == 0) & (F.col("f") > 0))))
+    return seen.filter("length > 0"), seen.filter("length = 0").select("lang", F.col("f").alias("n"))
 
 
 def _part(first: Column | int, count: Column) -> Column:
