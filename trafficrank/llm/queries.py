@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trafficrank.llm.collocations import collocations
 from trafficrank.llm.decontamination import verbatim_matches
 from trafficrank.llm.language_id import identify, learn_languages
+from trafficrank.llm.lexical_search import build_index, search
 from trafficrank.llm.line_dedup import remove_spread_lines
 from trafficrank.llm.line_frequency import judge_lines
 from trafficrank.llm.near_duplicates import near_duplicates
@@ -105,3 +106,10 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words keep together best."""
     return collocations(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all documents, and find the best ones for each benchmark item."""
+    path = fresh_folder(spark, "search-index")
+    build_index(_table(spark, folder, "documents"), path)
+    return search(spark, path, _table(spark, folder, "benchmark"))
