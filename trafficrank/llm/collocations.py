@@ -28,6 +28,7 @@ from trafficrank.session import fresh_folder, materialize
 
 NEVER = 10_000
 SLICE_BYTES = 8 << 20
+FINER = 4  # more bits for the slots of the last scan, so that few other phrases share them
 NO_LANGUAGE = "und"
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -175,7 +176,8 @@ def frequent_phrases(
         if new.any():
             reached[new] = scan - 1
             last = scan
-    return _exact(stored, _sums(counts, share, shards).filter(F.col("at_most") >= least), slot_bits, most_words, least)
+    possible = _sums(counts, share, shards).filter(F.col("at_most") >= least)
+    return _exact(stored, possible, slot_bits + FINER, most_words, least)
 
 
 def _sums(counts: list[DataFrame], share: int, shards: int) -> DataFrame:
@@ -191,16 +193,18 @@ def _exact(
     stored: DataFrame, possible: DataFrame, bits: int, most_words: int, least: int
 ) -> tuple[DataFrame, DataFrame]:
     """Texts and exact counts of the possible phrases, and the words of each language."""
-    marks = [np.packbits(_slots(possible, bits, skipped)) for skipped in (0, bits)]
+    possible = materialize(possible.select("key"))
+    marks = [np.packbits(_slots(possible, bits, skipped), bitorder="little") for skipped in (0, bits)]
     shared = stored.sparkSession.sparkContext.broadcast(marks)
 
     def make(phrases: Phrases) -> Iterator[pa.RecordBatch]:
-        marked, others = (np.unpackbits(x).view(bool) for x in shared.value)
         names = pa.array(phrases.names, pa.string())
         fields = ["lang", "phrase", "length", "f"]
         for length, keys, stands in phrases.lengths(most_words):
-            at = np.flatnonzero(stands & marked[(keys >> np.uint64(64 - bits)).astype(np.int64)])
-            at = at[others[(keys[at] << np.uint64(bits) >> np.uint64(64 - bits)).astype(np.int64)]]
+            at = np.flatnonzero(stands)
+            for marked, skipped in zip(shared.value, (0, bits)):
+                slot = keys[at] << np.uint64(skipped) >> np.uint64(64 - bits)
+                at = at[marked[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1]
             found, first, n = np.unique(keys[at], return_index=True, return_counts=True)
             first = at[first]
             if len(first):
