@@ -9,6 +9,7 @@ from builders import access_rows, interval_rows, trends_rows
 from conftest import sample
 from trafficrank import jobs
 from trafficrank.operators import models
+from trafficrank.operators.conduct import client_conduct
 from trafficrank.operators.ranking import daily_stages, sld_ranking
 from trafficrank.params import RankingParams
 
@@ -87,9 +88,13 @@ def test_flags_always_on_single_target_client(spark):
     bot = "10.4.9.9"
     rows.append((20240101, 1, "lift.me.example", "me.example", bot, 50000))
     slots += [(20240101, p, 1, "lift.me.example", bot) for p in range(144)]
-    flags = models.flag_clients(models.client_traffic_features(access_rows(spark, rows), interval_rows(spark, slots)))
+    # a name requested every third slot, which its volume doesn't tell
+    slots += [(20240101, p, 1, "poll.site1.example", "10.4.0.1") for p in range(0, 144, 3)]
+    features = models.client_traffic_features(access_rows(spark, rows), interval_rows(spark, slots))
+    flags = models.flag_clients(features, client_conduct(interval_rows(spark, slots)))
     flagged = {r.client_ip: r.reasons for r in flags.where("flagged").collect()}
-    assert set(flagged) == {bot}
+    assert set(flagged) == {bot, "10.4.0.1"}
+    assert flagged["10.4.0.1"] == ["regular_requests"]
     assert {"always_on", "single_target", "volume_outlier", "niche_booster"} <= set(flagged[bot])
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.operators import comparison, insights, models, quality, robustness, rollups, sketches, suffixes, traffic
+from trafficrank.operators import comparison, conduct, insights, models, quality, robustness, rollups, sketches, suffixes, traffic
 from trafficrank.operators.preference import (
     active_duration as _active_duration,
     candidate_access as _candidate_access,
@@ -461,7 +461,19 @@ def domain_category_model(spark: SparkSession, root: str) -> DataFrame:
 def manipulated_client_detection(spark: SparkSession, root: str) -> DataFrame:
     """Per day and client, automation and concentration scores with flags."""
     access, intervals = _t(spark, root, "access", "interval_access")
-    return models.flag_clients(models.client_traffic_features(access, intervals))
+    return models.flag_clients(models.client_traffic_features(access, intervals), conduct.client_conduct(intervals))
+
+
+def regular_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Client-name pairs whose requests come at nearly constant intervals."""
+    (intervals,) = _t(spark, root, "interval_access")
+    return conduct.regular_requests(conduct.pair_slots(intervals))
+
+
+def client_conduct_review(spark: SparkSession, root: str) -> DataFrame:
+    """What the reviewed clients of the panel look like by their traffic."""
+    panel, labels = _t(spark, root, "panel_requests", "client_labels")
+    return conduct.conduct_review(conduct.client_conduct(rollups.interval_activity(panel)), labels)
 
 
 def rank_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -88,6 +88,32 @@ SCORE_HISTORY = T.StructType(
     ]
 )
 
+PANEL_REQUESTS = T.StructType(
+    [
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("client_ip", T.StringType()),
+        T.StructField("fqdn", T.StringType()),
+        T.StructField("rtype", T.IntegerType()),
+        T.StructField("request_cnt", T.LongType()),
+    ]
+)
+
+NAME_LABELS = T.StructType(
+    [
+        T.StructField("fqdn", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("labelled_at", T.TimestampType()),
+    ]
+)
+
+CLIENT_LABELS = T.StructType(
+    [
+        T.StructField("client_ip", T.StringType()),
+        T.StructField("verdict", T.StringType()),
+        T.StructField("labelled_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "dns_requests": DNS_REQUESTS,
     "access": ACCESS,
@@ -97,6 +123,9 @@ TABLES = {
     "blocklist": BLOCKLIST,
     "external_lists": EXTERNAL_LISTS,
     "score_history": SCORE_HISTORY,
+    "panel_requests": PANEL_REQUESTS,
+    "name_labels": NAME_LABELS,
+    "client_labels": CLIENT_LABELS,
 }
 
 RANKING = T.StructType(
