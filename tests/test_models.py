@@ -1,6 +1,7 @@
 """The organisation ranking and the learned reports on hand-built days.
 All names and addresses are made up for the tests."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -98,19 +99,30 @@ def test_flags_always_on_single_target_client(spark):
     assert {"always_on", "single_target", "volume_outlier", "niche_booster"} <= set(flagged[bot])
 
 
-def test_forecast_follows_steady_ranks_and_marks_jumps(spark):
+def test_forecast_knows_weekdays_and_marks_jumps(spark):
+    # made-up ranks: d01 swaps with d20 every seventh day, d40 jumps to the top on the last day
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(k)).strftime("%Y%m%d") for k in range(50)]
     rows = []
-    for d, day in enumerate([20240101, 20240102, 20240103, 20240104, 20240105]):
-        for i in range(1, 41):
-            rank = i
-            if i == 40 and d == 4:
-                rank = 1
-            rows.append((day, f"d{i:02d}.example", float(100 - i), rank))
-    ranking = spark.createDataFrame(rows, "pdate int, domain string, score double, rank bigint")
-    ranking = ranking.withColumn("rank", F.when((F.col("pdate") == 20240105) & (F.col("rank") < 40) & (F.col("domain") != "d40.example"), F.col("rank") + 1).otherwise(F.col("rank")))
-    trends = trends_rows(spark, [(r[0], 1, 1, r[1], 1000 - 10 * r[3], 50) for r in rows])
-    out = models.forecast_next_rank(models.forecast_rows(ranking, trends))
-    jumps = {r.domain for r in out.where("unusual").collect()}
-    assert "d40.example" in jumps
-    steady = out.where("pdate = 20240102 AND domain = 'd10.example'").first()
-    assert abs(steady.predicted_next_rank - 10) <= 2
+    for k, day in enumerate(days):
+        order = list(range(1, 41))
+        if k % 7 == 3:
+            order[0], order[19] = 20, 1
+        if k == 49:
+            order.insert(0, order.pop())
+        rows += [(int(day), f"d{name:02d}.example", rank + 1) for rank, name in enumerate(order)]
+    out = models.forecast_ranks(spark.createDataFrame(rows, "pdate int, domain string, rank long"), unseen_days=10)
+    found = {(r.pdate, r.domain): r for r in out.collect()}
+    swapped = found[int(days[45]), "d01.example"]
+    assert swapped.unseen and swapped.last_rank == 1 and swapped.rank == 20 and swapped.predicted_rank > 10
+    assert {r.domain for r in found.values() if r.pdate == int(days[49]) and r.unusual} == {"d40.example"}
+    ahead = [r for r in found.values() if r.pdate == 20240220]
+    assert len(ahead) == 40 and all(r.rank is None and not r.unusual for r in ahead)
+    assert models.forecast_ranks(spark.createDataFrame([], "pdate int, domain string, rank long")).count() == 0
+
+
+def test_forecast_beats_the_last_rank_on_unseen_days(spark):
+    errors = models.forecast_errors(jobs.rank_forecast(spark, sample("sf0.01"))).collect()
+    assert len(errors) == 14
+    predicted, last = (sum(r[k] for r in errors) for k in ("predicted_error", "last_error"))
+    print("forecast errors:", predicted / 14, last / 14)
+    assert predicted < 0.95 * last

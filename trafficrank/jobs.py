@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.operators import comparison, conduct, insights, models, quality, robustness, rollups, sketches, suffixes, traffic
+from trafficrank.operators import comparison, conduct, insights, models, quality, reach, robustness, rollups, sketches, suffixes, traffic
 from trafficrank.operators.preference import (
     active_duration as _active_duration,
     candidate_access as _candidate_access,
@@ -37,6 +37,7 @@ from trafficrank.plans.backfill import backfill, backfilled_ranking
 from trafficrank.plans.daily import days_in, rank_days
 from trafficrank.plans.from_log import rank_from_log
 from trafficrank.plans.outputs import write_and_read_days
+from trafficrank.plans.revisions import publish_revisions, revisions
 from trafficrank.plans.upsert import apply_batches, batch_hours, stored_access
 from trafficrank.session import fresh_folder
 from trafficrank.sources.tables import read_day as _read_day
@@ -431,13 +432,32 @@ def publication_delay_effect(spark: SparkSession, root: str) -> DataFrame:
     return robustness.delay_effect(*_t(spark, root, "dns_requests"))
 
 
-def ranking_stability_window(spark: SparkSession, root: str) -> DataFrame:
-    """Domains by their average rank over 30 days; days without traffic tables
-    are ranked by their stored scores."""
+def ranking_revisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every day's ranking as of each midnight that brought new rows for it."""
+    (log,) = _t(spark, root, "dns_requests")
+    path = out or fresh_folder(spark, "revisions")
+    publish_revisions(spark, log, path)
+    return revisions(spark, path)
+
+
+def client_reach_by_range(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct clients of each name over every range of days, from stored summaries."""
+    (log,) = _t(spark, root, "dns_requests")
+    stored = write_and_read_days(reach.client_summaries(log), out or fresh_folder(spark, "reach"), "append")
+    return reach.reach_by_range(stored)
+
+
+def _ranks_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """Ranks of all days; those without traffic tables by their stored scores."""
     access, history = _t(spark, root, "access", "score_history")
     earlier = history.join(access.select("pdate").distinct(), "pdate", "left_anti")
     ranks = daily_ranking(spark, root).select("pdate", "domain", "rank")
-    return robustness.smoothed_ranking(ranks.unionByName(robustness.history_ranks(earlier)))
+    return ranks.unionByName(robustness.history_ranks(earlier))
+
+
+def ranking_stability_window(spark: SparkSession, root: str) -> DataFrame:
+    """Domains by their average rank over 30 days."""
+    return robustness.smoothed_ranking(_ranks_with_history(spark, root))
 
 
 # --- organisation ranking and models ---------------------------------------------
@@ -477,6 +497,5 @@ def client_conduct_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast each ranked domain's next-day rank and mark unusual jumps."""
-    (trends,) = _t(spark, root, "trends")
-    return models.forecast_next_rank(models.forecast_rows(daily_ranking(spark, root), trends))
+    """Forecast each domain's rank from the days before and mark unusual jumps."""
+    return models.forecast_ranks(_ranks_with_history(spark, root))
