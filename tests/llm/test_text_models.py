@@ -62,3 +62,15 @@ def test_pipeline_stages(spark):
     sequences = corpus_pipeline.run(spark, folder)
     assert sequences.select("doc_id").distinct().count() == docs.count()
     assert sequences.where("length != size(ids)").count() == 0
+
+
+def test_a_language_with_little_text_changes_no_other_prediction(spark):
+    draw = random.Random(4)
+    vocabulary = {lang: ["".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(200)]
+                  for lang, letters in (("aa", "abcdefghij"), ("bb", "hijklmnopq"))}
+    rows = [(k, " ".join(draw.choices(vocabulary[lang], k=80)), lang) for k in range(60) for lang in vocabulary]
+    rows = [(k, text, lang) for k, (_, text, lang) in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rare = docs.union(spark.createDataFrame([(900, "hi", "cc"), (901, "q" * 70_000, "dd")], docs.schema))
+    found = identify(docs, learn_languages(rare))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {k: lang for k, _, lang in rows}

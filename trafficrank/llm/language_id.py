@@ -3,8 +3,10 @@
 For every language, a suffix automaton of some labelled text recognises all
 strings that occur in it.  A document is read from left to right and cut into
 phrases, each the longest one that the language's text holds.  Text in the same
-language has long phrases, so few are needed; the language with the fewest,
-relative to the logarithm of its text's length, wins (a cross-entropy estimate).
+language has long phrases, so few are needed.  A phrase costs the bits that name its
+place in the language's text and the byte after it; the language with the lowest
+cost wins (a cross-entropy estimate).  A language with little text names places
+cheaply, but needs a phrase for almost every byte.
 
 All languages read many documents side by side, one byte of each at a time.
 Long documents are read in blocks of ``BLOCK`` bytes.
@@ -13,6 +15,7 @@ Long documents are read in blocks of ``BLOCK`` bytes.
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from trafficrank.llm.texts import Texts, with_text_columns
 
 UNKNOWN = "und"
 BLOCK = 256
+BYTE_BITS = 8
 
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:
@@ -85,7 +89,7 @@ class LanguageModel:
             self.starts.append(rows[0])
             at += len(moves)
         self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-        self.bits = np.array([math.log2(len(t) + 2) for t in texts])
+        self.bits = np.array([math.log2(len(t) + 2) + BYTE_BITS for t in texts])
 
     def costs(self, texts: Texts) -> np.ndarray:
         """Bits per language and document: phrases by the size of a phrase's name."""
@@ -120,26 +124,34 @@ def plain(text: bytes) -> bytes:
 
 
 def learn_languages(
-    labelled: DataFrame, most_rows: int = 300, excerpt: int = 200, language: str = "lang"
+    labelled: DataFrame, most_rows: int = 100, most_chars: int = 60_000, language: str = "lang"
 ) -> LanguageModel:
     """Fit a model on a bounded sample of rows with a language.
 
-    Of each language, about ``most_rows`` rows chosen by a hash of their id
-    give ``excerpt`` characters each, from the middle of the text.  Rows with
-    a null text or language are passed over.
+    Of each language, about ``most_rows`` rows are drawn by a hash of their id.
+    Their whole texts are learnt as long as ``most_chars`` characters in total have
+    room for them; if none fits, the shortest text of the language is learnt
+    alone.  Rows with a null text or language are passed over.
     """
     rows = labelled.select("doc_id", F.col(language).cast("string").alias("lang"), F.lower("text").alias("text"))
     rows = rows.filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
+    shortest = F.min(F.struct(F.length("text"), "doc_id")).alias("shortest")
+    sizes = {r.lang: r for r in rows.groupBy("lang").agg(F.count("*").alias("n"), shortest).collect()}
     if not sizes:
         return LanguageModel({})
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, most_rows / n)])
-    middle = F.greatest(F.lit(1), ((F.length("text") - excerpt) / 2).cast("int"))
-    chosen = rows.filter(draw < shares[F.col("lang")]).select("lang", F.substring("text", middle, F.lit(excerpt)))
+    shares = F.create_map(*[F.lit(x) for k, r in sizes.items() for x in (k, most_rows / r.n)])
+    drawn = rows.filter((draw < shares[F.col("lang")]) & (F.length("text") <= most_chars))
     samples: dict[str, list[str]] = {}
-    for name, text in chosen.collect():
-        samples.setdefault(name, []).append(text)
+    room = dict.fromkeys(sizes, most_chars)
+    for r in sorted(drawn.collect(), key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.text)):
+        if len(r.text) <= room[r.lang]:
+            samples.setdefault(r.lang, []).append(r.text)
+            room[r.lang] -= len(r.text)
+    missed = [(F.col("lang") == k) & F.col("doc_id").eqNullSafe(r.shortest.doc_id) for k, r in sizes.items() if k not in samples]
+    for condition in missed:
+        r = rows.filter(condition).orderBy(F.length("text"), "text").first()
+        samples[r.lang] = [r.text]
     return LanguageModel(samples)
 
 

@@ -17,7 +17,9 @@ How many words a sketch needs depends on the size of the set, so sizes are cut
 into bands.  Documents that can be similar lie in the same or neighbouring bands;
 each is sketched for its own band and the next.
 
-Copies have the same set and count as one.  Inside a group with an equal word,
+Copies have the same set and count as one.  Each document is first compared at its
+smallest keys only, which links most members of a large group; after that, only keys
+with members of several components matter.  Inside a group with an equal word,
 documents are compared with one leader, then with a few.  What is linked by then
 needs no more comparisons; leaders leave the group, and the rest goes on with new
 ones until every pair is linked, directly or not, or has been compared.
@@ -30,7 +32,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficrank.llm.components import components
@@ -221,6 +223,17 @@ def _with_leaders(rows: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("id", "l_id").alias("a"), F.least("id", "l_id").alias("b")).distinct()
 
 
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
+def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the documents with these ids."""
+    texts = docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+    sets = with_text_columns(texts, "shingles array<long>", _shingles, most=SLICE)
+    return sets.withColumnRenamed("doc_id", "id").dropDuplicates(["id"])
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -234,21 +247,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "sum1", "sum2"]
     first = sketched.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"))
 
-    single = sketched.join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    sketches = single.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *PARITIES)
-    rows = single.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
-    shared = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
-    rows = materialize(rows.join(shared.select("key", "first"), "key").filter("id != first"))
-
-    pairs = materialize(rows.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
-    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sketches = materialize(sketches.join(met, "id"))
-    texts = docs.join(met.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-    sets = with_text_columns(texts, "shingles array<long>", _shingles, most=SLICE).withColumnRenamed("doc_id", "id")
-    sets = materialize(sets.dropDuplicates(["id"]))
+    def members(keys: Column) -> DataFrame:
+        """``key`` and ``id`` for some keys of one row of each set."""
+        rows = sketched.filter("n_shingles > 0").select(F.col("doc_id").alias("id"), keys.alias("keys"))
+        single = rows.join(first.select("id"), "id", "left_semi").dropDuplicates(["id"])
+        return single.select(F.explode("keys").alias("key"), "id")
 
-    links = materialize(_similar(pairs, sketches, sets))
-    rows = rows.select("key", "id")
+    sketches = sketched.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), *PARITIES)
+    rows = members(F.slice(F.array_sort("keys"), 1, LOWEST))
+    shared = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
+    rows = rows.join(shared.select("key", "first"), "key").filter("id != first")
+    early = materialize(rows.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+    met = _ids(early)
+    early_sets = materialize(_sets(docs, met))
+    links = materialize(_similar(early, materialize(sketches.join(met, "id").dropDuplicates(["id"])), early_sets))
+    group = components(links).select(F.col("node").alias("id"), "component")
+
+    keyed = sketched.filter("n_shingles > 0").select(F.col("doc_id").alias("id"), "keys")
+    single = keyed.join(first.select("id"), "id", "left_semi").join(group, "id", "left").dropDuplicates(["id"])
+    rows = single.select(F.explode("keys").alias("key"), "id", F.coalesce("component", "id").alias("component"))
+    ends = [f(F.struct("component", "id")).alias(name) for f, name in ((F.min, "first"), (F.max, "last"))]
+    shared = rows.groupBy("key").agg(*ends).filter("first.component != last.component")
+    shared = shared.select("key", F.col("first.id").alias("first"), F.col("first.component").alias("home"))
+    rows = materialize(rows.join(shared, "key"))
+
+    away = rows.filter("component != home")
+    pairs = materialize(away.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+    met = _ids(rows.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    sketches = materialize(sketches.join(met, "id").dropDuplicates(["id"]))
+    known = early_sets.join(met, "id", "left_semi")
+    more = _sets(docs, met.join(early_sets.select("id"), "id", "left_anti"))
+    sets = materialize(known.unionByName(more))
+
+    links = materialize(links.unionByName(_similar(pairs, sketches, sets)))
+    rows = rows.filter("id != first").select("key", "id")
     for turn in itertools.count(1):
         group = components(links).select(F.col("node").alias("id"), "component")
         rows = rows.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
