@@ -190,6 +190,16 @@ def test_shared_lines_go_from_pages_with_little_else(spark):
     assert {r.removed_lines for r in found} == {1}
 
 
+def test_an_article_on_many_sites_stays_whole(spark):
+    # A made-up article on 12 sites: each copy ends in a line of its own, under a notice that all pages have.
+    notice, article = "notice of all sites", "\n".join(text(k, 20) for k in range(70, 80))
+    rows = [(k, f"{notice}\n{article}\nseen on site {k}", f"site{k}") for k in range(12)]
+    rows += [(100 + k, f"{notice}\n{text(200 + k, 30)}", f"site{k % 12}") for k in range(24)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in remove_spread_lines(table).collect()}
+    assert found == {k: text.removeprefix(notice + "\n") for k, text, _ in rows}
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(docs, file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)

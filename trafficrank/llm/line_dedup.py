@@ -6,7 +6,10 @@ a line on every site costs no more than a rare one.  Where the estimate lies
 near the limit, the sites are counted exactly.
 
 A page that was copied to many sites takes its own lines there.  So a line must
-also be part of as many different texts, counted in the same way.
+also be part of as many different texts, counted in the same way.  Texts are told
+apart by one of their other lines, drawn by a hash so that long lines are likelier:
+copies agree on it, also if each has a line of its own; pages that share no more than
+a notice don't.
 """
 
 from __future__ import annotations
@@ -22,14 +25,27 @@ from pyspark.sql.types import StringType
 SKETCH_BITS = 12
 
 
+def _drawn(lines: Column) -> Column:
+    """The first two lines in the order of a draw weighted by length, as hashes."""
+    chance = lambda line: (F.pmod(F.xxhash64(line, F.lit(1)), F.lit(1 << 30)) + 1) / float(1 << 30)
+    order = F.transform(
+        F.array_distinct(F.filter(lines, lambda x: x != "")),
+        lambda x: F.named_struct(F.lit("order"), -F.log(chance(x)) / F.length(x), F.lit("line"), F.xxhash64(x)),
+    )
+    return F.slice(F.array_sort(order), 1, 2)
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """A row for each line with more than blanks: where it is, and the hashes of
-    the line and of the text around it."""
+    """A row for each line with more than blanks: where it is, its hash, and the hash
+    of the line that stands for the text around it (0 if there is no other)."""
     text = F.lower(F.trim(F.regexp_replace("text", r"[\t\r\x0B\f]", " ")))
-    rows = docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), text.alias("text"))
-    rows = rows.select("doc_id", "site", F.xxhash64("text").alias("text"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    rows = rows.withColumn("line", F.trim("line")).filter("line != ''")
-    return rows.select("doc_id", "site", "text", "place", F.xxhash64("line").alias("line"))
+    lines = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
+    rows = docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), lines.alias("lines"))
+    rows = rows.select("doc_id", "site", _drawn(F.col("lines")).alias("drawn"), F.posexplode("lines").alias("place", "line"))
+    rows = rows.filter("line != ''").withColumn("line", F.xxhash64("line"))
+    first, second = (F.get("drawn", F.lit(k))["line"] for k in (0, 1))
+    around = F.coalesce(F.when(first == F.col("line"), second).otherwise(first), F.lit(0))
+    return rows.select("doc_id", "site", around.alias("text"), "place", "line")
 
 
 def _estimate(column: str) -> Column:
