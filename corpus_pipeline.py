@@ -4,7 +4,8 @@
 ``STAGES`` in order.  A stage gets the documents that the one before it kept and
 returns what it keeps, with the same columns; the last returns sequences of token
 ids.  Every stage is written as Parquet to the shared checkpoint folder and read
-again, so that a lost executor costs no more than the stage at hand.
+again, so that a lost executor costs no more than the stage at hand.  The first stage
+drops rows without a ``doc_id``, which later ones could not tell apart.
 """
 
 from __future__ import annotations
@@ -32,15 +33,19 @@ def label_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that many sources share out of every text."""
+    """Cut lines that many sources share out of every text, and drop documents that
+    held nothing else."""
     cleaned = remove_spread_lines(docs)
+    cleaned = cleaned.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, once."""
+    kept = materialize(near_duplicates(docs).filter("doc_id = component_id").groupBy("doc_id").count())
+    once = docs.join(kept.filter("count = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.filter("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
