@@ -14,38 +14,59 @@ a notice don't.
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections.abc import Iterator
+from hashlib import blake2b
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 SKETCH_BITS = 12
+_BLANKS = str.maketrans("\t\r\x0b\f", "    ")
 
 
-def _drawn(lines: Column) -> Column:
-    """The first two lines in the order of a draw weighted by length, as hashes."""
-    chance = lambda line: (F.pmod(F.xxhash64(line, F.lit(1)), F.lit(1 << 30)) + 1) / float(1 << 30)
-    order = F.transform(
-        F.array_distinct(F.filter(lines, lambda x: x != "")),
-        lambda x: F.named_struct(F.lit("order"), -F.log(chance(x)) / F.length(x), F.lit("line"), F.xxhash64(x)),
-    )
-    return F.slice(F.array_sort(order), 1, 2)
+def _hash(line: str) -> int:
+    return int.from_bytes(blake2b(line.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _chance(line: tuple[str, int]) -> tuple[float, int]:
+    """Where a line and its hash come in a draw weighted by length."""
+    return -math.log(((line[1] & 0x3FFFFFFF) + 1) / (1 << 30)) / len(line[0]), line[1]
+
+
+def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        owners, around, places, hashes = (array(kind) for kind in "lqiq")
+        for k in range(batch.num_rows):
+            text = batch["text"][k].as_py() or ""
+            lines = [line.strip(" ") for line in text.lower().translate(_BLANKS).split("\n")]
+            known = {line: _hash(line) for line in lines if line}
+            first, second = (*(h for _, h in nsmallest(2, known.items(), key=_chance)), 0, 0)[:2]
+            for place, line in enumerate(lines):
+                if line:
+                    owners.append(k)
+                    places.append(place)
+                    hashes.append(known[line])
+                    around.append(second if known[line] == first else first)
+        rows = pa.array(np.asarray(owners))
+        columns = [batch["doc_id"].take(rows), batch["site"].take(rows), *(pa.array(np.asarray(x)) for x in (around, places, hashes))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "site", "text", "place", "line"])
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """A row for each line with more than blanks: where it is, its hash, and the hash
     of the line that stands for the text around it (0 if there is no other)."""
-    text = F.lower(F.trim(F.regexp_replace("text", r"[\t\r\x0B\f]", " ")))
-    lines = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
-    rows = docs.select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), lines.alias("lines"))
-    rows = rows.select("doc_id", "site", _drawn(F.col("lines")).alias("drawn"), F.posexplode("lines").alias("place", "line"))
-    rows = rows.filter("line != ''").withColumn("line", F.xxhash64("line"))
-    first, second = (F.get("drawn", F.lit(k))["line"] for k in (0, 1))
-    around = F.coalesce(F.when(first == F.col("line"), second).otherwise(first), F.lit(0))
-    return rows.select("doc_id", "site", around.alias("text"), "place", "line")
+    rows = docs.select(
+        "doc_id", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.col("text").cast("string").alias("text")
+    )
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(_line_rows, f"doc_id {doc_id}, site string, text long, place int, line long")
 
 
 def _estimate(column: str) -> Column:
