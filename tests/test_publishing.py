@@ -2,16 +2,20 @@
 batch-merged access store."""
 
 import os
+import subprocess
 
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
 from compare import differences, duck
-from conftest import sample
+from conftest import ROOT, sample
 from trafficrank import jobs
 from trafficrank.daily_job import arguments
+from trafficrank.operators import rollups
 from trafficrank.operators.ranking import RANKING_CHAIN_SQL
 from trafficrank.operators.rollups import DAILY_ACCESS_SQL
+from trafficrank.plans import daily, outputs
 from trafficrank.plans.backfill import backfill, backfilled_ranking, finished_days
 from trafficrank.plans.daily import rank_days, rank_tables, run_daily
 from trafficrank.plans.outputs import write_and_read_days
@@ -67,7 +71,7 @@ def test_daily_job_writes_every_output_and_refuses_rerun(spark, scratch):
     root = sample("sf0.01")
     out = f"{scratch}/out"
     first = run_daily(spark, 2026, 2, 26, root, out).collect()
-    for name in ("candidates", "max_volume", "preferences", "fqdn_stats", "sld_stats", "weights",
+    for name in ("candidates", "pairs", "max_volume", "preferences", "fqdn_stats", "sld_stats", "weights",
                  "weighted_ballots", "ranking", "top"):
         assert os.path.isdir(f"{out}/{name}/pdate=20260226"), name
     top_files = _text_files(f"{out}/top/pdate=20260226")
@@ -167,3 +171,71 @@ def test_command_arguments():
     assert found.overwrite
     with pytest.raises(SystemExit):
         arguments(["2026", "2", "30", "in", "out"])
+
+
+def test_the_command_ranks_a_day(scratch):
+    submit = os.path.join(os.path.dirname(pyspark.__file__), "bin", "spark-submit")
+    start = [submit, "--conf", "spark.ui.enabled=false", "--conf", "spark.sql.shuffle.partitions=4"]
+    day = ["2026", "2", "26", sample("sf0.001"), f"{scratch}/out"]
+    subprocess.run([*start, os.path.join(ROOT, "rank_day.py"), *day], cwd=scratch, check=True)
+    assert _text_files(f"{scratch}/out/ranking/pdate=20260226")
+
+
+def _ranked(spark, out):
+    return sorted(read_tsv(spark, f"{out}/ranking", RANKING_LINE).select("domain", "score", "rank").collect())
+
+
+def test_a_failed_overwrite_keeps_the_day(spark, scratch, monkeypatch):
+    root, out = sample("sf0.001"), f"{scratch}/out"
+    run_daily(spark, 2026, 2, 26, root, out)
+    before = _ranked(spark, out)
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(daily, "global_rank", fail)
+    with pytest.raises(RuntimeError):
+        run_daily(spark, 2026, 2, 26, root, out, mode="overwrite")
+    assert before and _ranked(spark, out) == before
+
+
+def test_a_stop_while_publishing_is_made_good(spark, scratch, monkeypatch):
+    out = f"{scratch}/out"
+    schema = "pdate int, domain string, score double, rank long"
+
+    def run(name, domain):
+        rows = spark.createDataFrame([(1, domain, 1.0, 1)], schema)
+        for output in ("ranking", "top"):
+            write_tsv(rows, f"{outputs.run_folder(out, name)}/{output}", ["domain", "score", "rank"], ("pdate",))
+        outputs.publish(spark, out, name, ["ranking", "top"], [1, 2])
+
+    def shown():
+        return [read_tsv(spark, f"{out}/{name}", RANKING_LINE).first().domain for name in ("ranking", "top")]
+
+    run("first", "a.example")
+    assert shown() == ["a.example", "a.example"]
+    moves, move = [], outputs.move
+
+    def stopping(*args):
+        # Stops when the old day is away and the new one not there yet.
+        if len(moves) == 5:
+            raise RuntimeError("stopped")
+        moves.append(args)
+        move(*args)
+
+    monkeypatch.setattr(outputs, "move", stopping)
+    with pytest.raises(RuntimeError):
+        run("second", "b.example")
+    monkeypatch.setattr(outputs, "move", move)
+    outputs.finish_publishing(spark, out)
+    assert shown() == ["b.example", "b.example"]
+    assert os.listdir(f"{out}/_replaced/second/top") and not [n for n in os.listdir(f"{out}/_pending") if n[0] != "."]
+
+
+def test_rollups_of_one_aggregation_equal_those_of_the_log(spark):
+    log = read_table(spark, sample("odd"), "dns_requests").cache()
+    got = rollups.activity_rollups(rollups.client_activity(log))
+    want = rollups.daily_trends(log), rollups.daily_access(log), rollups.interval_activity(log)
+    for one, other in zip(got, want):
+        other = other.select(one.columns)
+        assert one.count() and one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()

@@ -1,6 +1,6 @@
 """The daily ranking as a command:
 
-    spark-submit trafficrank/daily_job.py 2026 2 27 hdfs:///dns hdfs:///rank [--overwrite]
+    spark-submit rank_day.py 2026 2 27 hdfs:///dns hdfs:///rank [--overwrite]
 
 Ranks one calendar day from the rollup tables in the first folder and publishes
 every output under the second.

@@ -60,6 +60,22 @@ def number_rows(
     return joined.select(*df.columns, (F.col(_ROW) + F.col(_SHIFT)).alias(name))
 
 
+def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column], amount: str, name: str) -> DataFrame:
+    """Append ``name``: the sum of ``amount`` over the rows of a ``by`` group up to and
+    including each row, following ``order``, which must be total within a group.
+
+    Sums run inside range partitions; what earlier partitions hold is added."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *[F.col(c).asc() for c in by], *order)
+    tagged = materialize(ranged.withColumn(_PART, F.spark_partition_id()))
+    sums = tagged.groupBy(_PART, *by).agg(F.sum(amount).alias(_N))
+    earlier = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(_PART, *by, F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_SHIFT))
+    inside = Window.partitionBy(_PART, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = tagged.withColumn(_FIRST, F.sum(amount).over(inside)).join(F.broadcast(sums), [_PART, *by])
+    return joined.select(*df.columns, (F.col(_FIRST) + F.col(_SHIFT)).alias(name))
+
+
 def window_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """``row_number`` per group with a window: one task per group, for groups
     known to be small."""

@@ -63,6 +63,37 @@ def interval_activity(log: DataFrame, minutes: int = 10) -> DataFrame:
     ).distinct()
 
 
+def client_activity(log: DataFrame, minutes: int = 10) -> DataFrame:
+    """All that the three daily rollups need, aggregated from the log once.
+
+    Columns: pdate, collector_id, rtype, fqdn, client_ip, sld (the largest),
+    request_cnt, slots (the day's ten-minute slots with a request)."""
+    return (
+        clean_requests(log)
+        .groupBy("pdate", "collector_id", "rtype", "fqdn", "client_ip")
+        .agg(
+            F.max("sld").alias("sld"),
+            F.sum("request_cnt").alias("request_cnt"),
+            F.collect_set(utc_slot("ts", minutes)).alias("slots"),
+        )
+    )
+
+
+def activity_rollups(activity: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``daily_trends``, ``daily_access`` and ``interval_activity`` of the log behind
+    a ``client_activity`` table, which is read three times: store it first."""
+    trends = activity.groupBy("pdate", "collector_id", "rtype", "fqdn").agg(
+        F.sum("request_cnt").alias("request_cnt"), F.count(F.lit(1)).alias("client_cnt")
+    )
+    access = (
+        activity.groupBy("pdate", "rtype", "fqdn", "client_ip")
+        .agg(F.max("sld").alias("sld"), F.sum("request_cnt").alias("request_cnt"))
+        .select("pdate", "rtype", "fqdn", "sld", "client_ip", "request_cnt")
+    )
+    slots = activity.select("pdate", F.explode("slots").alias("pnum"), "rtype", "fqdn", "client_ip").distinct()
+    return trends, access, slots
+
+
 def merge_collectors(trends: DataFrame) -> DataFrame:
     """One trends row per day, record type and name: counts summed over the
     collectors (exact repeats once), with the number of collectors.

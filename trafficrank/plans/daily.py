@@ -3,6 +3,7 @@
 For each day the job writes, under ``out_root``:
 
     candidates/        tab-separated: domain, req, client_cnt
+    pairs/             parquet: domain, sld, ip, req
     max_volume/        parquet: max_cnt
     preferences/       parquet: domain, ip, req, nor_ad, nor_cnt, mean
     fqdn_stats/        parquet: ip, max_cnt, fqdn_cnt, sum_cnt
@@ -15,12 +16,14 @@ For each day the job writes, under ``out_root``:
 each in a ``pdate=yyyyMMdd`` folder.  Stage tables are written and read
 back before the next step, which cuts the plan's lineage at stable points (a
 lost executor recomputes from the last written stage, not from the raw
-tables).  An existing day is never replaced unless ``mode='overwrite'``.
+tables).  An existing day is never replaced unless ``mode='overwrite'``, and then
+only once all outputs of the new run are complete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +41,21 @@ from trafficrank.operators.ranking import global_rank
 from trafficrank.operators.voting import borda_scores, rank_ballots, weighted_ballots
 from trafficrank.operators.weighting import client_fqdn_stats, client_sld_stats, client_weights
 from trafficrank.params import RankingParams
-from trafficrank.plans.outputs import check_free, write_and_read_days, write_tsv_days
+from trafficrank.plans.outputs import (
+    check_free,
+    finish_publishing,
+    publish,
+    run_folder,
+    write_and_read_days,
+    write_tsv_days,
+)
 from trafficrank.sources.tables import read_table
 from trafficrank.sources.tsv import RANKING_LINE, read_lines, read_tsv
 
 DEFAULT = RankingParams()
 
 STAGE_TABLES = (
-    "max_volume", "preferences", "fqdn_stats", "sld_stats", "weights", "weighted_ballots",
+    "pairs", "max_volume", "preferences", "fqdn_stats", "sld_stats", "weights", "weighted_ballots",
 )
 TEXT_OUTPUTS = ("candidates", "ranking", "top")
 
@@ -85,7 +95,10 @@ def rank_tables(
     (partition filters when the tables are partitioned by pdate)."""
     days = sorted({int(d) for d in days})
     out = out_root.rstrip("/")
+    finish_publishing(spark, out)
     check_free(spark, [f"{out}/{name}" for name in STAGE_TABLES + TEXT_OUTPUTS], days, mode)
+    run = uuid.uuid4().hex
+    work = run_folder(out, run)
 
     def only_days(df: DataFrame) -> DataFrame:
         return df.where(F.col("pdate").isin(days))
@@ -93,15 +106,16 @@ def rank_tables(
     trends, access, intervals = only_days(trends), only_days(access), only_days(intervals)
 
     def stage(df: DataFrame, name: str) -> DataFrame:
-        return write_and_read_days(df, f"{out}/{name}", mode, days=days).where(F.col("pdate").isin(days))
+        return write_and_read_days(df, f"{work}/{name}", "errorifexists")
 
-    candidates = select_candidates(trends, params)
-    write_tsv_days(candidates, f"{out}/candidates", ["domain", "req", "client_cnt"], mode, days)
-    candidates = read_lines(spark, f"{out}/candidates", ("pdate",)).where(F.col("pdate").isin(days)).select(
+    write_tsv_days(
+        select_candidates(trends, params), f"{work}/candidates", ["domain", "req", "client_cnt"], "errorifexists"
+    )
+    candidates = read_lines(spark, f"{work}/candidates", ("pdate",)).select(
         "pdate", F.split("value", "\t").getItem(0).alias("domain")
     )
 
-    pairs = candidate_access(access, candidates, params)
+    pairs = stage(candidate_access(access, candidates, params), "pairs")
     max_volume = stage(max_request_volume(pairs), "max_volume")
     slots = candidate_slots(intervals, candidates)
     preferences = stage(
@@ -113,16 +127,18 @@ def rank_tables(
     weighted = stage(weighted_ballots(rank_ballots(preferences, params), weights), "weighted_ballots")
 
     ranking = global_rank(borda_scores(weighted, params.depth), params.score_digits)
-    write_tsv_days(ranking, f"{out}/ranking", ["domain", "score", "rank"], mode, days)
-    published = read_tsv(spark, f"{out}/ranking", RANKING_LINE).where(F.col("pdate").isin(days))
+    write_tsv_days(ranking, f"{work}/ranking", ["domain", "score", "rank"], "errorifexists")
     # One file per day in rank order: all of a day's top rows go to one task.
     top = (
-        published.where(F.col("rank") <= params.top_n)
+        read_tsv(spark, f"{work}/ranking", RANKING_LINE)
+        .where(F.col("rank") <= params.top_n)
         .repartition("pdate")
         .sortWithinPartitions("pdate", "rank")
     )
-    write_tsv_days(top, f"{out}/top", ["domain", "score", "rank"], mode, days)
-    return published.select("pdate", "domain", "score", "rank")
+    write_tsv_days(top, f"{work}/top", ["domain", "score", "rank"], "errorifexists")
+    publish(spark, out, run, STAGE_TABLES + TEXT_OUTPUTS, days)
+    ranking = read_tsv(spark, f"{out}/ranking", RANKING_LINE).where(F.col("pdate").isin(days))
+    return ranking.select("pdate", "domain", "score", "rank")
 
 
 def run_daily(

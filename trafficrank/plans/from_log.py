@@ -10,25 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.operators.rollups import daily_access, daily_trends, interval_activity
+from trafficrank.operators.rollups import activity_rollups, client_activity
 from trafficrank.params import RankingParams
-from trafficrank.functions.time import utc_pdate
 from trafficrank.plans.daily import rank_tables
 from trafficrank.plans.outputs import check_free, write_and_read_days
+from trafficrank.session import materialize
 
 DEFAULT = RankingParams()
 
 
 def build_rollups(spark: SparkSession, log: DataFrame, rollup_root: str, mode: str = "errorifexists"):
     """Write access, trends and interval_access for every UTC day of ``log``
-    under ``rollup_root``.  Returns the days written and the three written
+    under ``rollup_root``, after reading the log once.  Returns the days written and the three written
     tables (trends, access, interval_access)."""
     root = rollup_root.rstrip("/")
-    days = [r.pdate for r in log.select(utc_pdate("ts").alias("pdate")).distinct().orderBy("pdate").collect()]
+    activity = materialize(client_activity(log))
+    days = [r.pdate for r in activity.select("pdate").distinct().orderBy("pdate").collect()]
     check_free(spark, [f"{root}/access", f"{root}/trends", f"{root}/interval_access"], days, mode)
-    access = write_and_read_days(daily_access(log), f"{root}/access", mode, days=days)
-    trends = write_and_read_days(daily_trends(log), f"{root}/trends", mode, days=days)
-    intervals = write_and_read_days(interval_activity(log), f"{root}/interval_access", mode, ("pnum",), days)
+    trends, access, intervals = activity_rollups(activity)
+    access = write_and_read_days(access, f"{root}/access", mode, days=days)
+    trends = write_and_read_days(trends, f"{root}/trends", mode, days=days)
+    intervals = write_and_read_days(intervals, f"{root}/interval_access", mode, ("pnum",), days)
     return days, (trends, access, intervals)
 
 

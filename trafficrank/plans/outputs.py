@@ -1,5 +1,16 @@
 """Day-partitioned outputs: refuse to replace a day unless asked to, and
-replace exactly the days a run writes."""
+replace exactly the days a run writes.
+
+A job with several outputs writes them to a folder of its own run and publishes them
+together once all are complete:
+
+    _runs/<run>/<output>/pdate=yyyyMMdd        while the run works
+    <output>/pdate=yyyyMMdd                    once it is published
+    _replaced/<run>/<output>/pdate=yyyyMMdd    what stood there before
+
+A run that fails leaves the published days as they were.  One that stops while its
+folders are moved is named in ``_pending``, and the next run moves the rest first.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +18,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficrank.session import path_exists
+from trafficrank.session import list_names, make_folder, move, path_exists, write_marker
 from trafficrank.sources.tsv import write_tsv
 
 OVERWRITE = "overwrite"
@@ -34,6 +45,40 @@ def check_free(spark: SparkSession, paths: Iterable[str], days: Iterable[int], m
             raise FileExistsError(f"output {path} already holds days {taken}; pass mode='overwrite'")
 
 
+def run_folder(out: str, run: str) -> str:
+    return f"{out}/_runs/{run}"
+
+
+def publish(spark: SparkSession, out: str, run: str, names: Iterable[str], days: Iterable[int]) -> None:
+    """Put the finished outputs ``names`` of a run in place of those of ``days``.
+
+    A day without rows gets an empty folder, so that it replaces rows of an earlier run.
+    """
+    days = list(days)
+    for name in names:
+        for day in days:
+            make_folder(spark, day_folder(f"{run_folder(out, run)}/{name}", day))
+    write_marker(spark, f"{out}/_pending/{run}")
+    finish_publishing(spark, out)
+
+
+def finish_publishing(spark: SparkSession, out: str) -> None:
+    """Move what complete runs have not moved yet to its place.
+
+    Runs that publish to the same folder must follow one another.
+    """
+    for run in list_names(spark, f"{out}/_pending"):
+        source = run_folder(out, run)
+        for name in list_names(spark, source):
+            for day in list_names(spark, f"{source}/{name}"):
+                if not day.startswith("pdate="):
+                    continue
+                if path_exists(spark, f"{out}/{name}/{day}"):
+                    move(spark, f"{out}/{name}/{day}", f"{out}/_replaced/{run}/{name}/{day}")
+                move(spark, f"{source}/{name}/{day}", f"{out}/{name}/{day}")
+        move(spark, f"{out}/_pending/{run}", f"{out}/_published/{run}")
+
+
 def _replace_days(
     df: DataFrame, path: str, days: Iterable[int] | None, extra_partitions: tuple[str, ...] = (), text: bool = False
 ) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trafficrank.functions.time import MICROS_PER_DAY, utc_day_number, utc_pdate
 from trafficrank.operators.ranking import daily_stages
-from trafficrank.operators.rollups import daily_access, daily_trends, interval_activity
+from trafficrank.operators.rollups import activity_rollups, client_activity
 from trafficrank.params import RankingParams
 from trafficrank.schemas import RANKING
 from trafficrank.session import list_names, materialize, write_marker
@@ -63,8 +63,7 @@ def publish_revisions(
     for midnight in sorted(due)[:stop_after]:
         days = [row.pdate for row in due[midnight]]
         received = log.where(utc_pdate("ts").isin(days) & (F.unix_micros("received_at") < midnight * MICROS_PER_DAY))
-        received = materialize(received)
-        tables = [materialize(build(received)) for build in (daily_trends, daily_access, interval_activity)]
+        tables = [materialize(table) for table in activity_rollups(materialize(client_activity(received)))]
         run = uuid.uuid4().hex
         ranking = daily_stages(*tables, params).ranking.select("pdate", "domain", "score", "rank")
         ranking.write.partitionBy("pdate").parquet(f"{out}/runs/run={run}")

@@ -57,12 +57,14 @@ def read_lines(spark: SparkSession, path: str, partition_by: tuple[str, ...] = (
     """Text lines (``value``) of a folder written by ``write_tsv``.  When a
     partitioned folder holds no partition yet (nothing was written), the
     result is empty but still has the partition columns (as integers)."""
-    if partition_by:
-        names = list_names(spark, path)
-        if not any(n.startswith(f"{partition_by[0]}=") for n in names):
-            cols = ", ".join(["value string"] + [f"{c} int" for c in partition_by])
-            return spark.createDataFrame([], cols)
-    return spark.read.text(path)
+    if not partition_by:
+        return spark.read.text(path)
+    if any(n.startswith(f"{partition_by[0]}=") for n in list_names(spark, path)):
+        lines = spark.read.text(path)
+        # Folders without files don't count as partitions.
+        if set(partition_by) <= set(lines.columns):
+            return lines
+    return spark.createDataFrame([], ", ".join(["value string"] + [f"{c} int" for c in partition_by]))
 
 
 def read_tsv(
