@@ -91,6 +91,18 @@ def test_repeated_passages(docs, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    shared, long_text, short_text = text(51, 30), text(52, 400), text(53, 20)
+    rows = [(7, long_text + shared), (7, shared + short_text), (7, shared + short_text), (9, shared), (9, None)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    by_size = {}
+    for row in found:
+        by_size.setdefault((row.doc_id, row.n_bytes), []).append(row.n_removed)
+    assert by_size[9, len(shared)] == [len(shared)] and by_size[9, 0] == [0]
+    long_gone, short_gone = by_size[7, len(long_text + shared)], by_size[7, len(shared + short_text)]
+    assert sorted([long_gone[0], short_gone[0]]) == [0, len(shared)] and short_gone[0] == short_gone[1]
+
+
 def test_near_duplicates(docs, nothing):
     sets = {}
     for doc_id, text in _texts(docs).items():

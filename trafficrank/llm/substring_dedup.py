@@ -37,6 +37,8 @@ PIECE = 8
 #: Positions handled at once; a longer document is cut into blocks of this size.
 BLOCK = 4 << 20
 _PLACE_BITS = 23
+#: What tells texts apart: ``version`` is 0, or a hash of the text where others share its id.
+ID = ["doc_id", "version"]
 
 
 def _anchors(data: np.ndarray, count: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +111,16 @@ def _pieces(texts: Texts, places: pa.ListArray, length: int, width: int) -> tupl
     )
 
 
+def _with_versions(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` and ``text``."""
+    hashed = F.xxhash64("text")
+    several = docs.groupBy("doc_id").agg(F.min(hashed).alias("low"), F.max(hashed).alias("high")).filter("low != high")
+    # Stored, so that its size is known and the texts need no shuffle to meet a short list.
+    several = materialize(several.select("doc_id", F.lit(True).alias("shared")))
+    version = F.when(F.col("shared"), hashed).otherwise(0).alias("version")
+    return docs.select("doc_id", "text").join(several, "doc_id", "left").select("doc_id", version, "text")
+
+
 def _rows(docs: DataFrame, length: int, width: int | None, only_common: bool = False) -> DataFrame:
     """``common``, ``name``, ``doc_id`` and ``place`` of all runs, or of the pieces
     of ``width`` strings of the runs in ``places``."""
@@ -121,29 +133,31 @@ def _rows(docs: DataFrame, length: int, width: int | None, only_common: bool = F
                 if not only_common:
                     made["name"] = pa.array(name.view(np.int64))
                     made["doc_id"] = part["doc_id"].take(pa.array(owners)).cast(pa.int64())
+                    made["version"] = part["version"].take(pa.array(owners))
                     made["place"] = pa.array(place)
                 yield pa.RecordBatch.from_pydict(made)
 
-    columns = ["doc_id", "text", *["places"] * bool(width)]
-    return docs.select(columns).mapInArrow(run, "common long" + ", name long, doc_id long, place long" * (not only_common))
+    columns = [*ID, "text", *["places"] * bool(width)]
+    made = "common long" + ", name long, doc_id long, version long, place long" * (not only_common)
+    return docs.select(columns).mapInArrow(run, made)
 
 
 def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Places with the name of an earlier one, and places that are still open:
     the first of each name, where others share only the common bytes."""
-    first = rows.groupBy("common", "name").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+    first = rows.groupBy("common", "name").agg(F.min(F.struct(*ID, "place")).alias("first"), F.count("*").alias("n"))
     later = rows.join(first.filter("n > 1").select("common", "name", "first"), ["common", "name"])
-    later = later.filter(F.struct("doc_id", "place") > F.col("first")).select("doc_id", "place")
+    later = later.filter(F.struct(*ID, "place") > F.col("first")).select(*ID, "place")
     several = first.groupBy("common").count().filter("count > 1").select("common")
     return later, first.join(several, "common").select("first.*")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    return places.groupBy(*ID).agg(F.collect_list("place").alias("places"))
 
 
 def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id`` and ``places`` of the strings that also start earlier.
+    """``doc_id``, ``version`` and ``places`` of the strings that also start earlier.
 
     A place holds a start in bytes (from bit 14 on) and how many strings from there
     on are meant (the lowest 7 bits).  "Earlier" means a smaller ``doc_id``, or a
@@ -152,9 +166,9 @@ def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
     anchors = _rows(docs, length, None, only_common=True).groupBy("common").count().filter("count > 1")
     runs = materialize(_rows(docs, length, None).join(anchors.select("common"), "common"))
     found, open_runs = _settle(runs)
-    texts = materialize(docs.select("doc_id", "text").join(_by_document(open_runs), "doc_id"))
+    texts = materialize(docs.select(*ID, "text").join(_by_document(open_runs), ID))
     later, open_pieces = _settle(materialize(_rows(texts, length, PIECE)))
-    strings = _rows(texts.drop("places").join(_by_document(open_pieces), "doc_id"), length, 1)
+    strings = _rows(texts.drop("places").join(_by_document(open_pieces), ID), length, 1)
     last, _ = _settle(materialize(strings))
     return _by_document(found.unionByName(later).unionByName(last))
 
@@ -168,7 +182,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
 
     All strings are judged on the input, not on what is left, and never reach
     into the next document.  A null text counts as empty.  ``doc_id`` must be an
-    integer and tell documents apart.
+    integer.  Different texts that share one count as documents of their own, in
+    the order of their hashes; repeated rows are treated alike, as one document.
     """
     if not GRAM <= length < GRAM + 127:
         raise ValueError(f"length must be from {GRAM} to {GRAM + 126} bytes")
@@ -202,5 +217,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
                 made["kept"] = pa.array([bytes(x) for x in kept], pa.binary())
             yield pa.RecordBatch.from_pydict(made)
 
-    found = docs.select("doc_id", "text").join(repeated_places(docs, length), "doc_id", "left")
+    docs = _with_versions(docs)
+    found = docs.join(repeated_places(docs, length), ID, "left")
     return found.select("doc_id", "text", "places").mapInArrow(run, columns)
