@@ -177,6 +177,22 @@ def test_a_shared_line_is_common_whatever_its_length_and_copies(spark):
     assert {r.common_words for r in found if r.doc_id >= 100} == {12}
 
 
+def test_common_lines_are_removed(spark):
+    # Made-up pages with a menu at the top, in the middle or at the end.
+    menu, page = text(70, 12), {}
+    for k in range(24):
+        own = [text(3000 + k, 15), text(4000 + k, 15)]
+        own.insert(k % 3, "")
+        page[k] = "\n".join(own)
+        own.insert(k % 4, f" {menu.upper()} ")
+        page[k] = page[k], "\n".join(own)
+    rows = [(k, whole, "a") for k, (_, whole) in page.items()]
+    rows += [(100, menu, "a"), (101, f"{menu}\n{menu}", "a"), (102, None, "a"), (103, "", "a"), (104, menu, "b")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in judge_lines(table).collect()}
+    assert found == {k: own for k, (own, _) in page.items()} | {100: "", 101: "", 102: None, 103: "", 104: menu}
+
+
 def test_lines_on_many_sites_go(spark, docs, nothing):
     notice, rows = "All rights reserved.", []
     for k in range(40):

@@ -92,8 +92,10 @@ def lines_across_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Repetition and common lines of each document, and whether it is kept."""
-    return judge_lines(_table(spark, folder, "documents"))
+    """Repetition and common lines of each document, whether it is kept, and how
+    long its text is without common lines."""
+    judged = judge_lines(_table(spark, folder, "documents"))
+    return judged.withColumn("left_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")).drop("text")
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
