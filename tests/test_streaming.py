@@ -3,6 +3,7 @@ dropped, late rows count for their day, restarts resume, compaction keeps
 results.  All names and addresses are made up for the tests."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -107,6 +108,14 @@ def test_a_late_file_loses_only_its_copies(spark, scratch):
     assert names == ["WWW.A.example.", "www.a.example", "www.b.example", "www.b.example", "www.late.example"]
 
 
+def test_files_that_arrived_together_are_one_batch(spark, scratch):
+    for row in PART_ONE:
+        _feed(spark, f"{scratch}/feed", [row])
+    S.ingest_requests(S.requests_stream(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/ck")
+    assert [n for n in os.listdir(f"{scratch}/out") if n.startswith("batch=")] == ["batch=0"]
+    assert S.ingested(spark, f"{scratch}/out").count() == len(PART_ONE) - 1
+
+
 def test_all_slots_close_at_the_end(spark, scratch):
     feed = f"{scratch}/feed"
     _feed(spark, feed, PART_ONE + PART_TWO)

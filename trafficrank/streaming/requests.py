@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +19,16 @@ SLOT_LATENESS = "48 hours"
 END_RTYPE = -1
 
 
-def requests_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Log rows of the Parquet files arriving in ``source``, oldest first."""
-    return (
-        spark.readStream.schema(DNS_REQUESTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def requests_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Log rows of the Parquet files arriving in ``source``.
+
+    A batch takes all files that have arrived since the last one, so the number of
+    batches depends on how often a job runs and not on how many files a busy day has.
+    ``files_per_batch`` bounds it, oldest files first."""
+    reader = spark.readStream.schema(DNS_REQUESTS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def end_stream(spark: SparkSession, source: str) -> None:
@@ -48,13 +49,15 @@ def new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     but copies.  Rows are stored under ``batch=<id>/pdate=<day>``; a batch
     replayed after a failure replaces its own folder."""
     spark, root = batch.sparkSession, store.rstrip("/")
-    rows = batch.select(*LOG_COLUMNS).where(F.col("rtype") != END_RTYPE).distinct().withColumn("pdate", utc_pdate("ts"))
+    rows = batch.select(*LOG_COLUMNS, F.lit(False).alias("stored")).where(F.col("rtype") != END_RTYPE)
     if any(n.startswith("batch=") and int(n.split("=", 1)[1]) < batch_id for n in list_names(spark, root)):
         first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
         seen = spark.read.schema(_STORED).parquet(root).where(F.col("batch") < batch_id)
-        seen = seen.where(F.col("received_at").between(first, last)).drop("batch")
-        same = [rows[c].eqNullSafe(seen[c]) for c in rows.columns]
-        rows = rows.join(seen, reduce(and_, same), "left_anti")
+        seen = seen.where(F.col("received_at").between(first, last))
+        rows = rows.union(seen.select(*LOG_COLUMNS, F.lit(True)))
+    # copies in the batch and stored ones go in the same shuffle
+    rows = rows.groupBy(*LOG_COLUMNS).agg(F.max("stored").alias("stored")).where(~F.col("stored")).drop("stored")
+    rows = rows.withColumn("pdate", utc_pdate("ts"))
     folder = f"{root}/batch={batch_id}"
     rows.write.mode("overwrite").partitionBy("pdate").parquet(folder)
     return spark.read.schema(T.StructType(_STORED.fields[:-1])).parquet(folder).select(*LOG_COLUMNS)
