@@ -19,6 +19,7 @@ from trafficrank.plans import daily, outputs
 from trafficrank.plans.backfill import backfill, backfilled_ranking, finished_days
 from trafficrank.plans.daily import rank_days, rank_tables, run_daily
 from trafficrank.plans.outputs import write_and_read_days
+from trafficrank.plans import upsert
 from trafficrank.plans.upsert import apply_batches, batch_hours, stored_access
 from trafficrank.sources.tables import read_table
 from trafficrank.sources.tsv import RANKING_LINE, read_tsv, write_tsv
@@ -111,6 +112,25 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
     assert differences(backfilled_ranking(spark, out).toPandas(), want) == []
 
 
+def test_an_unfinished_merge_changes_nothing(spark, scratch, monkeypatch):
+    log = read_table(spark, sample("sf0.01"), "dns_requests")
+    hours = batch_hours(log)[:6]
+    apply_batches(spark, log, scratch, hours[:3])
+    before = stored_access(spark, scratch).toPandas()
+
+    def stop(*_):
+        raise RuntimeError("stopped before the merge was complete")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "write_marker", stop)
+        with pytest.raises(RuntimeError):
+            apply_batches(spark, log, scratch, hours[3:])
+    assert differences(stored_access(spark, scratch).toPandas(), before) == []
+    assert apply_batches(spark, log, scratch, hours[3:]) == hours[3:]
+    received = log.where(upsert.batch_hour().isin(hours))
+    assert differences(stored_access(spark, scratch).toPandas(), rollups.daily_access(received).toPandas()) == []
+
+
 def test_upsert_equals_rollup_and_ignores_resent_batches(spark, scratch):
     root = sample("sf0.01")
     log = read_table(spark, root, "dns_requests")
