@@ -11,8 +11,10 @@ from trafficrank.functions.time import utc_pdate
 from trafficrank.operators.comparison import client_count_ranking, volume_ranking
 from trafficrank.operators.numbering import number_rows
 from trafficrank.operators.ranking import daily_stages, global_rank
-from trafficrank.operators.rollups import daily_access, daily_trends, interval_activity
+from trafficrank.operators.rollups import activity_rollups, client_activity
+from trafficrank.params import RankingParams
 from trafficrank.session import materialize
+from trafficrank.sources.tables import record_type
 
 SLOTS = 144
 
@@ -52,8 +54,10 @@ def smoothed_ranking(ranks: DataFrame, days: int = 30) -> DataFrame:
 
 
 def _ranking_of(log: DataFrame) -> DataFrame:
-    tables = [materialize(build(log)) for build in (daily_trends, daily_access, interval_activity)]
-    return daily_stages(*tables).ranking.select("pdate", "domain", "rank")
+    # only record types that are ranked; access and slots are read off the stored activity
+    ranked = log.where(record_type(RankingParams().rtype))
+    trends, access, intervals = activity_rollups(materialize(client_activity(ranked)))
+    return daily_stages(materialize(trends), access, intervals).ranking.select("pdate", "domain", "rank")
 
 
 def delay_effect(log: DataFrame, wait_hours: tuple[int, ...] = (0, 6, 24), top: int = 1000) -> DataFrame:

@@ -66,31 +66,40 @@ def interval_activity(log: DataFrame, minutes: int = 10) -> DataFrame:
 def client_activity(log: DataFrame, minutes: int = 10) -> DataFrame:
     """All that the three daily rollups need, aggregated from the log once.
 
-    Columns: pdate, collector_id, rtype, fqdn, client_ip, sld (the largest),
-    request_cnt, slots (the day's ten-minute slots with a request)."""
-    return (
-        clean_requests(log)
-        .groupBy("pdate", "collector_id", "rtype", "fqdn", "client_ip")
-        .agg(
-            F.max("sld").alias("sld"),
-            F.sum("request_cnt").alias("request_cnt"),
-            F.collect_set(utc_slot("ts", minutes)).alias("slots"),
-        )
+    One row per day, record type, name and client.  Columns: pdate, rtype, fqdn,
+    client_ip, sld (the largest), request_cnt, collectors (with the requests that each
+    logged), slots (the day's ten-minute slots with a request)."""
+    pair = ["pdate", "rtype", "fqdn", "client_ip"]
+    # One shuffle by pair serves the removal of repeats and both aggregations.
+    rows = (
+        log.select(*LOG_COLUMNS, utc_pdate("ts").alias("pdate"))
+        .where(F.col("client_ip").isNotNull() & F.col("request_cnt").isNotNull())
+        .repartition("pdate", "fqdn", "client_ip")
+        .distinct()
+    )
+    logged = rows.groupBy(*pair, "collector_id").agg(
+        F.max("sld").alias("sld"),
+        F.sum("request_cnt").alias("request_cnt"),
+        F.collect_set(utc_slot("ts", minutes)).alias("slots"),
+    )
+    return logged.groupBy(*pair).agg(
+        F.max("sld").alias("sld"),
+        F.sum("request_cnt").alias("request_cnt"),
+        F.collect_list(F.struct("collector_id", "request_cnt")).alias("collectors"),
+        F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
     )
 
 
 def activity_rollups(activity: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``daily_trends``, ``daily_access`` and ``interval_activity`` of the log behind
     a ``client_activity`` table, which is read three times: store it first."""
-    trends = activity.groupBy("pdate", "collector_id", "rtype", "fqdn").agg(
-        F.sum("request_cnt").alias("request_cnt"), F.count(F.lit(1)).alias("client_cnt")
-    )
-    access = (
-        activity.groupBy("pdate", "rtype", "fqdn", "client_ip")
-        .agg(F.max("sld").alias("sld"), F.sum("request_cnt").alias("request_cnt"))
-        .select("pdate", "rtype", "fqdn", "sld", "client_ip", "request_cnt")
+    trends = (
+        activity.select("pdate", "rtype", "fqdn", F.inline("collectors"))
+        .groupBy("pdate", "collector_id", "rtype", "fqdn")
+        .agg(F.sum("request_cnt").alias("request_cnt"), F.count(F.lit(1)).alias("client_cnt"))
     )
-    slots = activity.select("pdate", F.explode("slots").alias("pnum"), "rtype", "fqdn", "client_ip").distinct()
+    access = activity.select("pdate", "rtype", "fqdn", "sld", "client_ip", "request_cnt")
+    slots = activity.select("pdate", F.explode("slots").alias("pnum"), "rtype", "fqdn", "client_ip")
     return trends, access, slots
 
 

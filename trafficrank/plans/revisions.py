@@ -23,6 +23,7 @@ from trafficrank.operators.rollups import activity_rollups, client_activity
 from trafficrank.params import RankingParams
 from trafficrank.schemas import RANKING
 from trafficrank.session import list_names, materialize, write_marker
+from trafficrank.sources.tables import record_type
 
 
 def due_revisions(log: DataFrame) -> DataFrame:
@@ -63,9 +64,11 @@ def publish_revisions(
     for midnight in sorted(due)[:stop_after]:
         days = [row.pdate for row in due[midnight]]
         received = log.where(utc_pdate("ts").isin(days) & (F.unix_micros("received_at") < midnight * MICROS_PER_DAY))
-        tables = [materialize(table) for table in activity_rollups(materialize(client_activity(received)))]
+        # only record types that are ranked
+        activity = materialize(client_activity(received.where(record_type(params.rtype))))
+        trends, access, intervals = activity_rollups(activity)
         run = uuid.uuid4().hex
-        ranking = daily_stages(*tables, params).ranking.select("pdate", "domain", "score", "rank")
+        ranking = daily_stages(materialize(trends), access, intervals, params).ranking.select("pdate", "domain", "score", "rank")
         ranking.write.partitionBy("pdate").parquet(f"{out}/runs/run={run}")
         for row in due[midnight]:
             write_marker(spark, f"{out}/published/{row.pdate}.{row.revision}.{midnight}.{run}")
