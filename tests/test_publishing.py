@@ -115,7 +115,8 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
 def test_an_unfinished_merge_changes_nothing(spark, scratch, monkeypatch):
     log = read_table(spark, sample("sf0.01"), "dns_requests")
     hours = batch_hours(log)[:6]
-    apply_batches(spark, log, scratch, hours[:3])
+    apply_batches(spark, log, scratch, hours[:1])
+    apply_batches(spark, log, scratch, hours[1:3])
     before = stored_access(spark, scratch).toPandas()
 
     def stop(*_):

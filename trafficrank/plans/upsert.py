@@ -55,7 +55,8 @@ def apply_batches(spark: SparkSession, log: DataFrame, store: str, hours: Sequen
     runs = list_names(spark, f"{root}/_merged")
     if runs:
         # copies of a row carry its arrival time, so only that range can hold them
-        seen = spark.read.schema(DNS_REQUESTS).parquet(*[f"{root}/rows/run={run}" for run in runs])
+        stored = spark.read.schema(DNS_REQUESTS).option("basePath", f"{root}/rows")
+        seen = stored.parquet(*[f"{root}/rows/run={run}" for run in runs])
         seen = seen.where((F.col("received_at") >= first) & (F.col("received_at") < last))
         rows = rows.union(seen.select(*LOG_COLUMNS, F.lit(True)))
     fresh = rows.groupBy(*LOG_COLUMNS).agg(F.max("stored").alias("stored")).where(~F.col("stored"))
