@@ -55,7 +55,9 @@ def new_rows(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
         seen = spark.read.schema(_STORED).parquet(root).where(F.col("batch") < batch_id)
         seen = seen.where(F.col("received_at").between(first, last))
         rows = rows.union(seen.select(*LOG_COLUMNS, F.lit(True)))
-    # copies in the batch and stored ones go in the same shuffle
+    # Copies in the batch and stored ones go in the same shuffle.  Few rows have copies, so
+    # counting them before it would only fill the memory.
+    rows = rows.repartition(*LOG_COLUMNS)
     rows = rows.groupBy(*LOG_COLUMNS).agg(F.max("stored").alias("stored")).where(~F.col("stored")).drop("stored")
     rows = rows.withColumn("pdate", utc_pdate("ts"))
     folder = f"{root}/batch={batch_id}"
@@ -144,9 +146,11 @@ def _store_state(spark: SparkSession, store: str) -> tuple[list[int], int | None
     return batches, base
 
 
-def _partials(spark: SparkSession, store: str, schema: str) -> DataFrame | None:
-    """The newest compacted base plus every later per-batch partial."""
+def _partials(spark: SparkSession, store: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """The newest compacted base plus every later per-batch partial, those of the
+    batches ``before`` one if given."""
     batches, base = _store_state(spark, store)
+    batches = [b for b in batches if before is None or b < before]
     root = store.rstrip("/")
     paths = [f"{root}/base={base}"] if base is not None else []
     paths += [f"{root}/batch={b}" for b in batches if base is None or b > base]
@@ -230,22 +234,29 @@ def current_daily_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def first_seen(stream: DataFrame, store: str, checkpoint: str, wait: bool = True):
     """Track, per valid normal name, its earliest request, arrival and
-    client.  Spark keeps the per-name minimum in its state store (the set
-    of seen names survives restarts); each batch writes the names it
-    changed."""
+    client.  ``store`` is the set of seen names and survives restarts; each
+    batch is compared with it and adds the names that are new or have an
+    earlier request or arrival."""
     named = stream.withColumn("domain", normal_name("fqdn")).where(is_valid_name("domain"))
-    firsts = named.groupBy("domain").agg(
-        F.min("ts").alias("first_seen"),
-        F.min("received_at").alias("first_received"),
-        F.min(F.struct("ts", F.col("client_ip").isNull().alias("no_client"), "client_ip")).alias("first"),
+    rows = named.select(
+        "domain",
+        F.col("ts").alias("first_seen"),
+        F.col("received_at").alias("first_received"),
+        F.struct("ts", F.col("client_ip").isNull().alias("no_client"), "client_ip").alias("first"),
     )
 
-    def build(batch: DataFrame) -> DataFrame:
-        return batch.select("domain", "first_seen", "first_received", "first")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = _fold_firsts(batch)
+        seen = _partials(batch.sparkSession, store, _FIRSTS_SCHEMA, before=batch_id)
+        if seen is not None:
+            seen = _fold_firsts(seen).select("domain", *[F.col(c).alias(f"seen_{c}") for c in _FIRSTS])
+            earlier = [F.col(c) < F.col(f"seen_{c}") for c in _FIRSTS]
+            news = F.col("seen_first").isNull() | earlier[0] | earlier[1] | earlier[2]
+            found = found.join(seen, "domain", "left").where(news).select("domain", *_FIRSTS)
+        found.write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch={batch_id}")
 
     query = (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(_per_batch(store, build))
+        rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -253,6 +264,7 @@ def first_seen(stream: DataFrame, store: str, checkpoint: str, wait: bool = True
     return _run(query, wait)
 
 
+_FIRSTS = ["first_seen", "first_received", "first"]
 _FIRSTS_SCHEMA = (
     "domain string, first_seen timestamp, first_received timestamp, "
     "first struct<ts: timestamp, no_client: boolean, client_ip: string>"
