@@ -125,3 +125,26 @@ def test_all_slots_close_at_the_end(spark, scratch):
     S.slot_activity(S.requests_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")
     got = sorted((r.pdate, r.pnum, r.client_ip) for r in S.closed_slots(spark, f"{scratch}/out").collect())
     assert got == [(20240301, 0, "10.0.0.1"), (20240301, 1, "10.0.0.2"), (20240301, 72, "10.0.0.3"), (20240302, 6, "10.0.0.4")]
+
+
+def test_a_slot_closes_once_its_lateness_has_passed(spark, scratch):
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    late = _row(at(D1, "00:05:00"), at("2024-03-05", "00:00:01"), "10.0.0.8", "www.late.example")
+    closed = []
+    for rows in (PART_ONE, [_row(at("2024-03-03", "00:12:00"), at("2024-03-03", "00:12:01"), "10.0.0.1", "www.c.example")], [late]):
+        _feed(spark, feed, rows)
+        S.slot_activity(S.requests_stream(spark, feed), out, f"{scratch}/ck")
+        closed.append(sorted((r.pnum, r.client_ip) for r in S.closed_slots(spark, out).collect()))
+    # only the first slot ended 48 hours before the newest request; its last row comes too late
+    assert closed == [[], [(0, "10.0.0.1")], [(0, "10.0.0.1")]]
+    # open slots wait in files, not in the memory of the executors
+    assert not os.path.exists(f"{scratch}/ck/state")
+
+
+def test_seen_names_are_kept_in_the_store(spark, scratch):
+    store = f"{scratch}/store"
+    _two_parts(spark, scratch, lambda st: S.first_seen(st, store, f"{scratch}/ck"))
+    second = {r.domain for r in spark.read.parquet(f"{store}/batch=1").collect()}
+    # www.a.example came again, but not earlier
+    assert second == set()
+    assert not os.path.exists(f"{scratch}/ck/state")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficrank.functions.names import is_valid_name, normal_name
-from trafficrank.functions.time import utc_pdate, utc_slot
+from trafficrank.functions.time import MICROS_PER_SLOT, utc_pdate, utc_slot
 from trafficrank.operators.rollups import LOG_COLUMNS
 from trafficrank.schemas import DNS_REQUESTS
-from trafficrank.session import list_names, path_exists
+from trafficrank.session import list_names, path_exists, write_marker
 
 SLOT_LATENESS = "48 hours"
 # Record type of the row that ends a finite log; no real record has it.
@@ -98,40 +98,60 @@ def slot_activity(
     stream: DataFrame, out: str, checkpoint: str, lateness: str = SLOT_LATENESS, wait: bool = True
 ):
     """Ten-minute activity rows, each emitted once the event-time watermark
-    passes the slot's end plus ``lateness``.  Columns written: pdate, pnum,
-    rtype, fqdn, client_ip, window_start."""
+    passes the slot's end plus ``lateness``; rows of closed slots come too late.
+
+    Most rows of the last days belong to open slots, too many for the memory of
+    the executors, so they wait in files.  Under ``out``:
+
+        open/batch=<id>/          the rows of a batch
+        closed/batch=<id>/        the slots that ended with it
+        watermark/<id>.<micros>   an empty file: slots before this time are closed
+    """
+    root = out.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{root}/open/batch={batch_id}")
+        marks = [tuple(map(int, name.split("."))) for name in list_names(spark, f"{root}/watermark")]
+        start = max((micros for earlier, micros in marks if earlier < batch_id), default=None)
+        rows = spark.read.schema(_OPEN_SCHEMA).parquet(f"{root}/open")
+        latest = F.unix_micros(F.max("ts") - F.expr(f"INTERVAL '{lateness}'"))
+        (passed,) = rows.where(F.col("batch") == batch_id).agg(latest).first()
+        if passed is None:
+            return
+        end = passed // MICROS_PER_SLOT * MICROS_PER_SLOT
+        if start is not None:
+            end = max(start, end)
+            rows = rows.where(F.col("ts") >= F.timestamp_micros(F.lit(start)))
+        ended = rows.where((F.col("batch") <= batch_id) & (F.col("ts") < F.timestamp_micros(F.lit(end))))
+        slots = ended.select(utc_pdate("ts").alias("pdate"), utc_slot("ts").alias("pnum"), "rtype", "fqdn", "client_ip")
+        slots = slots.repartition("pdate", "fqdn", "client_ip").distinct()
+        slots.write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
+        write_marker(spark, f"{root}/watermark/{batch_id}.{end}")
+
     rows = stream.where(F.col("client_ip").isNotNull() & F.col("request_cnt").isNotNull())
-    slots = (
-        rows.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", "10 minutes").alias("w"), "rtype", "fqdn", "client_ip")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(
-            utc_pdate(F.col("w.start")).alias("pdate"),
-            utc_slot(F.col("w.start")).alias("pnum"),
-            "rtype",
-            "fqdn",
-            "client_ip",
-            F.col("w.start").alias("window_start"),
-        )
-    )
     query = (
-        slots.writeStream.format("parquet")
-        .option("path", out)
+        rows.select("ts", "rtype", "fqdn", "client_ip")
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     return _run(query, wait)
 
 
+_OPEN_SCHEMA = "ts timestamp, rtype int, fqdn string, client_ip string, batch long"
+_SLOTS_SCHEMA = "pdate int, pnum int, rtype int, fqdn string, client_ip string"
+
+
 def closed_slots(spark: SparkSession, out: str) -> DataFrame:
     """Slots the stream has emitted so far; all of them after ``end_stream``.
     Columns: pdate, pnum, rtype, fqdn, client_ip."""
-    schema = "pdate int, pnum int, rtype int, fqdn string, client_ip string, window_start timestamp"
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], schema).drop("window_start")
-    return spark.read.schema(schema).parquet(out).where(F.col("rtype") != END_RTYPE).drop("window_start")
+    closed = f"{out.rstrip('/')}/closed"
+    if not path_exists(spark, closed):
+        return spark.createDataFrame([], _SLOTS_SCHEMA)
+    found = spark.read.schema(_SLOTS_SCHEMA).parquet(closed).where(F.col("rtype") != END_RTYPE)
+    return found.select("pdate", "pnum", "rtype", "fqdn", "client_ip")
 
 
 def _store_state(spark: SparkSession, store: str) -> tuple[list[int], int | None]:
