@@ -260,3 +260,10 @@ def test_rollups_of_one_aggregation_equal_those_of_the_log(spark):
     for one, other in zip(got, want):
         other = other.select(one.columns)
         assert one.count() and one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
+def test_days_are_written_without_another_shuffle(spark, scratch):
+    rows = spark.range(400).selectExpr("CAST(20240101 + id % 2 AS INT) AS pdate", "id").repartition(4)
+    outputs.write_parquet_days(rows, f"{scratch}/days", "errorifexists")
+    for day in (20240101, 20240102):
+        assert len([n for n in os.listdir(f"{scratch}/days/pdate={day}") if n.endswith(".parquet")]) == 4

@@ -106,13 +106,14 @@ def write_parquet_days(
     overwrite, each of ``days`` (default: the days in ``df``) is replaced as a
     whole; other modes add to the folder.
 
-    The rebalance hint lets adaptive execution split a large day into
-    tasks of the advisory size and merge small slots, so each folder gets a
-    few files of useful size instead of one file per task and folder."""
+    With ``extra_partitions``, the rebalance hint lets adaptive execution merge
+    small folders, so each gets a few files instead of one per task.  Days are
+    few and large: every task writes its part of them, without another shuffle."""
     if mode == OVERWRITE:
         _replace_days(df, path, days, extra_partitions)
     cols = ("pdate", *extra_partitions)
-    df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
+    rows = df.hint("rebalance", *cols) if extra_partitions else df
+    rows.write.mode("append").partitionBy(*cols).parquet(path)
 
 
 def write_tsv_days(df: DataFrame, path: str, columns: list[str], mode: str, days: Iterable[int] | None = None) -> None:
