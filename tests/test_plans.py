@@ -31,3 +31,8 @@ def test_ranking_runs_without_python_and_single_partitions(spark):
 def test_top_names_limit_groups_before_the_shuffle(spark):
     text = plan(jobs.top_names_per_sld(spark, sample("sf0.01")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_candidates_are_found_once_for_all_steps(spark):
+    st = jobs._stages(spark, sample("sf0.01"))
+    assert "Exchange" not in plan(st.candidates) and "FileScan parquet" in plan(st.candidates)

@@ -91,22 +91,36 @@ class DailyStages:
     """Every intermediate of the daily ranking, all keyed by pdate.
 
     Steps that run Spark jobs while being built (materialising the
-    preference table, finding very long ballots, numbering the ranks) run
+    candidates and the preference table, finding very long ballots, numbering the ranks) run
     only when their stage is first asked for, so a caller that needs only
     the ballots or the scores never pays for the ranking.
     """
 
     def __init__(self, trends, access, intervals, params: RankingParams, weights: DataFrame | None):
         self.params = params
-        self.candidates = select_candidates(trends, params)
-        self.pairs = candidate_access(access, self.candidates, params)
-        self.max_volume = max_request_volume(self.pairs)
-        slots = candidate_slots(intervals, self.candidates)
-        self.durations = active_duration(slots, params)
+        self.tables = trends, access, intervals
         self.fqdn_stats = client_fqdn_stats(access, params)
         self.sld_stats = client_sld_stats(access, params)
         self.weights = weights if weights is not None else client_weights(self.fqdn_stats, self.sld_stats)
 
+    @cached_property
+    def candidates(self) -> DataFrame:
+        # Stored, so that its size is known before traffic is joined with it.  A short
+        # list is then broadcast, and rows of other names are never shuffled.
+        return materialize(select_candidates(self.tables[0], self.params))
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return candidate_access(self.tables[1], self.candidates, self.params)
+
+    @cached_property
+    def max_volume(self) -> DataFrame:
+        return max_request_volume(self.pairs)
+
+    @cached_property
+    def durations(self) -> DataFrame:
+        return active_duration(candidate_slots(self.tables[2], self.candidates), self.params)
+
     @cached_property
     def preferences(self) -> DataFrame:
         return materialize(preference_scores(self.pairs, self.durations, self.max_volume, self.params))
@@ -137,9 +151,9 @@ def daily_stages(
 ) -> DailyStages:
     """Build the weighted Borda ranking of every day in the inputs.
 
-    Slot rows are reduced to candidate names before they are aggregated
-    when the candidate list is small enough to broadcast (its size is
-    counted first).  The preference table
+    Client and slot rows are reduced to candidate names before they are
+    shuffled when the stored candidate list is small enough to broadcast.
+    The preference table
     is materialised in the shared checkpoint folder: the ballot step reads
     it twice (ballot lengths, then numbering), and a lost executor then
     recomputes from it rather than from the raw tables.  ``weights``
