@@ -153,7 +153,9 @@ def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy(*ID).agg(F.collect_list("place").alias("places"))
+    """The places of each document, stored, so that what was shuffled to find them is
+    gone before the next step."""
+    return materialize(places.groupBy(*ID).agg(F.collect_list("place").alias("places")))
 
 
 def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -165,12 +167,16 @@ def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     anchors = _rows(docs, length, None, only_common=True).groupBy("common").count().filter("count > 1")
     runs = materialize(_rows(docs, length, None).join(anchors.select("common"), "common"))
-    found, open_runs = _settle(runs)
+    later, open_runs = _settle(runs)
+    found = [_by_document(later)]
     texts = materialize(docs.select(*ID, "text").join(_by_document(open_runs), ID))
     later, open_pieces = _settle(materialize(_rows(texts, length, PIECE)))
+    found.append(_by_document(later))
     strings = _rows(texts.drop("places").join(_by_document(open_pieces), ID), length, 1)
-    last, _ = _settle(materialize(strings))
-    return _by_document(found.unionByName(later).unionByName(last))
+    later, _ = _settle(materialize(strings))
+    found.append(_by_document(later))
+    parts = found[0].unionByName(found[1]).unionByName(found[2])
+    return materialize(parts.groupBy(*ID).agg(F.flatten(F.collect_list("places")).alias("places")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -> DataFrame:
