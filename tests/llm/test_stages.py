@@ -1,5 +1,6 @@
 """What steps on whole texts store, shuffle and hold in memory."""
 
+from trafficrank.llm.line_dedup import remove_spread_lines
 from trafficrank.llm.substring_dedup import remove_repeats
 
 
@@ -7,6 +8,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_are_cut_into_lines_once(docs):
+    assert "MapInArrow" not in plan(remove_spread_lines(docs))
+
+
 def test_repeated_places_are_stored_before_texts_move(docs):
     text = plan(remove_repeats(docs))
     assert text.count("MapInArrow") == 1 and text.count("Join") <= 2

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from trafficrank.session import materialize
+
 SKETCH_BITS = 12
 _BLANKS = str.maketrans("\t\r\x0b\f", "    ")
 
@@ -80,7 +82,10 @@ def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, mar
     Estimates within the share ``margin`` of the limit, more than five standard
     errors of the sketch, are replaced by exact counts.
     """
-    lines = _lines(docs, site)
+    return _spread(materialize(_lines(docs, site)), min_sites, margin)
+
+
+def _spread(lines: DataFrame, min_sites: int, margin: float = 0.1) -> DataFrame:
     edge = max(1.0, margin * min_sites)
     estimated = lines.groupBy("line").agg(_estimate("site").alias("sites"), _estimate("text").alias("texts"))
     estimated = estimated.filter(F.col("sites") >= min_sites - edge)
@@ -116,9 +121,10 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     those of one more site.  Every row gives one row.  Rows are told apart by
     ``doc_id``; those without one stay unchanged.
     """
+    # Cutting texts into lines costs the most, and the lines are read three times.
+    lines = materialize(_lines(docs, site))
     found = (
-        _lines(docs, site)
-        .join(spread_lines(docs, site, min_sites).filter(F.col("texts") >= min_sites).select("line"), "line")
+        lines.join(_spread(lines, min_sites).filter(F.col("texts") >= min_sites).select("line"), "line")
         .groupBy("doc_id")
         .agg(F.collect_set("place").alias("__places"))
     )
