@@ -1,7 +1,11 @@
 """What steps on whole texts store, shuffle and hold in memory."""
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from trafficrank.llm.line_dedup import remove_spread_lines
 from trafficrank.llm.substring_dedup import remove_repeats
+from trafficrank.session import materialize
 
 
 def plan(df) -> str:
@@ -15,3 +19,13 @@ def test_texts_are_cut_into_lines_once(docs):
 def test_repeated_places_are_stored_before_texts_move(docs):
     text = plan(remove_repeats(docs))
     assert text.count("MapInArrow") == 1 and text.count("Join") <= 2
+
+
+def test_long_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    rows = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    found = materialize(rows.mapInArrow(sizes, "size long")).agg(F.max("size"), F.sum("size")).first()
+    assert found[0] < 8 << 20 and found[1] >= 2000 * 10_000

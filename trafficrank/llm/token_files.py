@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficrank.llm.tokens import END_ID, encoded
-from trafficrank.session import materialize
+from trafficrank.session import materialize, small_batches
 
 SHARE_BITS = 20
 LOWEST = np.uint64(1 << 31)
@@ -175,7 +175,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     pa.array([zlib.crc32(own.tobytes())], pa.int64()),
                 ], ["part", "block", "doc_ids", "lengths", "words", "checkpoints", "crc32"])
 
-    staged.drop("seen", "counts").mapInArrow(code, BLOCKS).write.parquet(f"{path}/blocks")
+    with small_batches(spark):
+        staged.drop("seen", "counts").mapInArrow(code, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _planes(ids: np.ndarray) -> bytes:

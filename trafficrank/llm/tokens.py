@@ -17,7 +17,7 @@ import pyarrow as pa
 from trafficrank.llm.texts import BLANKS, LOWER, Texts, as_texts, hash_spans, ranges, slices, word_spans
 
 END_ID = 1
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 RECENT_BITS = 19
 
 #: Kinds of bytes.  Words end between letters, digits and marks, but not next
