@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from trafficrank.llm.line_dedup import remove_spread_lines
+from trafficrank.llm.near_duplicates import PARITIES, _with_leaders
 from trafficrank.llm.substring_dedup import remove_repeats
 from trafficrank.session import materialize
 
@@ -29,3 +30,11 @@ def test_long_rows_reach_python_in_small_batches(spark):
     rows = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
     found = materialize(rows.mapInArrow(sizes, "size long")).agg(F.max("size"), F.sum("size")).first()
     assert found[0] < 8 << 20 and found[1] >= 2000 * 10_000
+
+
+def test_sketches_are_met_once_for_each_id(spark):
+    rows = spark.createDataFrame([(k, i, i, i == 1) for k in range(50) for i in (1, 2)], "key long, id long, component long, leads boolean")
+    sketches = spark.createDataFrame([(i, 9, *[0] * len(PARITIES)) for i in (1, 2)], ", ".join(["id long", "size long", *[f"{c} long" for c in PARITIES]]))
+    pairs = _with_leaders(rows, sketches)
+    assert [tuple(r) for r in pairs.collect()] == [(2, 1)]
+    assert sum("Join" in line for line in pairs._jdf.queryExecution().optimizedPlan().toString().split("\n")) == 1

@@ -210,8 +210,11 @@ def _with_leaders(rows: DataFrame, sketches: DataFrame) -> DataFrame:
     Similar sets share many keys.  A pair is left to the smallest key that is among
     the ``LOWEST`` of both, so that it is met once and not at every key.
     """
-    lowest = rows.groupBy("id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, LOWEST).alias("lowest"))
-    rows = rows.join(materialize(lowest.join(sketches, "id")), "id")
+    # sketches are met once for each id, not at each of its keys
+    found = rows.groupBy("id", "component").agg(F.collect_list(F.struct("key", "leads")).alias("keys"))
+    found = found.withColumn("lowest", F.slice(F.array_sort("keys.key"), 1, LOWEST))
+    found = materialize(found.join(sketches, "id"))
+    rows = found.select("id", "component", "size", "lowest", *PARITIES, F.inline("keys"))
     columns = ("id", "component", "size", "lowest", *PARITIES)
     leaders = rows.filter("leads").select("key", *[F.col(c).alias(f"l_{c}") for c in columns])
     parities = [[F.col(f"{prefix}{c}") for c in PARITIES] for prefix in ("", "l_")]
@@ -258,7 +261,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
     rows = rows.join(shared.select("key", "first"), "key").filter("id != first")
     early = materialize(rows.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
-    met = _ids(early)
+    # Stored, so that its size is known and the texts need no shuffle to meet a short list.
+    met = materialize(_ids(early))
     early_sets = materialize(_sets(docs, met))
     links = materialize(_similar(early, materialize(sketches.join(met, "id").dropDuplicates(["id"])), early_sets))
     group = components(links).select(F.col("node").alias("id"), "component")
@@ -273,10 +277,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     away = rows.filter("component != home")
     pairs = materialize(away.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
-    met = _ids(rows.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    met = materialize(_ids(rows.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     sketches = materialize(sketches.join(met, "id").dropDuplicates(["id"]))
     known = early_sets.join(met, "id", "left_semi")
-    more = _sets(docs, met.join(early_sets.select("id"), "id", "left_anti"))
+    more = _sets(docs, materialize(met.join(early_sets.select("id"), "id", "left_anti")))
     sets = materialize(known.unionByName(more))
 
     links = materialize(links.unionByName(_similar(pairs, sketches, sets)))
