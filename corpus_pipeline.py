@@ -26,10 +26,11 @@ def label_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Put the language found into ``lang``, and drop documents without any.
 
     The model learns from a sample of the documents that come with a language.
+    Whole rows go through it, so none has to be shuffled to meet its language.
     """
-    found = identify(docs, learn_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    found = found.select("doc_id", F.col("lang_pred").alias("__lang")).dropDuplicates(["doc_id"])
-    return docs.join(found, "doc_id").withColumn("lang", F.col("__lang")).select(docs.columns)
+    rows = docs.filter("doc_id IS NOT NULL").select("text", F.struct(*docs.columns).alias("row"))
+    found = identify(rows, learn_languages(docs), keep="row").filter(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

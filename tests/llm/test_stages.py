@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpus_pipeline import label_language
 from trafficrank.llm.line_dedup import remove_spread_lines
 from trafficrank.llm.near_duplicates import PARITIES, _with_leaders
 from trafficrank.llm.substring_dedup import remove_repeats
@@ -22,6 +23,11 @@ def test_repeated_places_are_stored_before_texts_move(docs):
     assert text.count("MapInArrow") == 1 and text.count("Join") <= 2
 
 
+def test_languages_are_found_without_a_shuffle(spark, docs):
+    text = plan(label_language(spark, docs, ""))
+    assert "Join" not in text and "Aggregate" not in text
+
+
 def test_long_rows_reach_python_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:

@@ -155,8 +155,8 @@ def learn_languages(
     return LanguageModel(samples)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every document.
+def identify(docs: DataFrame, model: LanguageModel, keep: str = "doc_id") -> DataFrame:
+    """``doc_id``, or the column that ``keep`` names, ``lang_pred`` and ``score`` of every document.
 
     ``score`` is how much cheaper the best language is than the next one, from
     0 (no difference) to 1; with a single known language it is 1.  Null texts,
@@ -176,10 +176,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         score = 1 - ranked[0] / np.maximum(next_best, 1e-9)
         return [pa.array(model.languages).take(pa.array(best)), pa.array(np.clip(score, 0, 1))]
 
-    known = docs.select("doc_id", F.lower("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    found = with_text_columns(known, "lang_pred string, score double", judge, ["doc_id", "has_letter"])
+    known = docs.select(keep, F.lower("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    found = with_text_columns(known, "lang_pred string, score double", judge, [keep, "has_letter"])
     return found.select(
-        "doc_id",
+        keep,
         F.when(F.col("has_letter"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"),
     )
