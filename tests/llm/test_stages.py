@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import label_language
 from trafficrank.llm.line_dedup import remove_spread_lines
+from trafficrank.llm.line_frequency import judge_lines
 from trafficrank.llm.near_duplicates import PARITIES, _with_leaders
 from trafficrank.llm.substring_dedup import remove_repeats
 from trafficrank.session import materialize
@@ -18,6 +19,10 @@ def test_texts_are_cut_into_lines_once(docs):
     assert "MapInArrow" not in plan(remove_spread_lines(docs))
 
 
+def test_lists_of_common_lines_are_not_broadcast(docs):
+    assert "Broadcast" not in plan(judge_lines(docs))
+
+
 def test_repeated_places_are_stored_before_texts_move(docs):
     text = plan(remove_repeats(docs))
     assert text.count("MapInArrow") == 1 and text.count("Join") <= 2

@@ -211,10 +211,12 @@ def judge_lines(
         .groupBy("doc_id")
         .agg(F.sum("words").alias("common_words"), F.collect_list("line").alias("common"))
     )
+    # one list for each document: it grows with the corpus, so it is never broadcast
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(depleted.hint("merge"), "doc_id", "left")
     repeated = F.col("n_repeat_words") > max_repeated * F.col("n_words")
     failed = (F.col("n_words") < min_words) | repeated
     return (
-        _cleaned(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(depleted, "doc_id", "left"))
+        _cleaned(texts)
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "common_words",
             failed.alias("base_failed"),
