@@ -20,14 +20,14 @@ each is sketched for its own band and the next.
 Copies have the same set and count as one.  Each document is first compared at its
 smallest keys only, which links most members of a large group; after that, only keys
 with members of several components matter.  Inside a group with an equal word,
-documents are compared with one leader, then with a few.  What is linked by then
-needs no more comparisons; leaders leave the group, and the rest goes on with new
-ones until every pair is linked, directly or not, or has been compared.
+documents are compared with one leader.  What is linked by then needs no more
+comparisons.  A line that many documents share may still leave many in one group, too
+many for all pairs.  So the rest is compared only where sets of different components
+have one of their rarest shingles in common, as all similar ones do.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
@@ -52,7 +52,8 @@ LARGE, TELLING = 60, 3
 #: Bits of a second, fixed-size sketch that rules out pairs before they are compared.
 PARITY_BITS = 512
 PARITIES = [f"parity{k}" for k in range(PARITY_BITS // 64)]
-#: How many of its keys a document carries along to tell where else a pair meets.
+#: At how many of its keys a document is compared first, and how many it carries along
+#: to tell where else a pair meets.
 LOWEST = 8
 #: Bytes of text sketched at once: every word takes some 100 bytes meanwhile.
 SLICE = 1 << 20
@@ -190,17 +191,40 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
     return pairs.join(left, "a").join(right, "b").filter(100 * common >= SIMILAR * either).select("a", "b")
 
 
-def _split_leaders(rows: DataFrame, turn: int) -> DataFrame:
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles at which similar sets of different components can first meet:
+    ``key``, ``id``, ``component`` and ``early``.
+
+    ``sets`` has ``id``, ``component`` and ``shingles``.  All sets are put in one order:
+    first the shingles that no other component has, then the rarest; keys sort in this
+    order.  The first one that two similar sets have in common leaves room for all others,
+    so it is in the first quarter of both, or the next.  In the smaller set it comes
+    before a seventh is over: there it is ``early``.
+    """
+    held = sets.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    ends = [F.min("component").alias("low"), F.max("component").alias("high")]
+    spread = held.groupBy("key").agg(F.count("*").alias("n"), *ends).filter("low != high").select("key", "n")
+    found = held.join(spread, "key").groupBy("id", "component", "size")
+    found = found.agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    found = found.select("id", "component", "size", F.size("keys").alias("shared"), F.posexplode("keys").alias("at", "found"))
+    left = F.col("shared") - F.col("at")
+    found = found.select("found", "id", "component", "size", left.alias("left"))
+    found = found.filter(F.col("size") - F.col("left") <= F.floor(F.col("size") * (100 - SIMILAR) / 100))
+    early = (100 + SIMILAR) * F.col("left") >= 2 * SIMILAR * F.col("size")
+    return found.select(F.col("found").alias("key"), "id", "component", early.alias("early"))
+
+
+def _lead(rows: DataFrame) -> DataFrame:
     """Mark the leaders among the ``id``s of each key that has several components.
 
-    Only ids outside a key's largest component need to lead: about 256, 65,536, ...
-    of them, and all where there are no more than that.
+    Every similar pair of different components needs one.  Those outside of the key's
+    largest component will do, and so will the early ones; the fewer of them lead.
     """
-    parts = rows.groupBy("key", "component").count()
-    keys = parts.groupBy("key").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"))
-    keys = keys.filter("n > top.count").select("key", F.col("top.component").alias("top"), F.expr("n - top.count").alias("others"))
-    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) * F.col("others") < 256**turn * (1 << 30)
-    leads = (F.col("component") != F.col("top")) & drawn
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"), F.count_if("early").alias("early"))
+    top = F.max(F.struct("n", "component")).alias("top")
+    keys = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("early").alias("n_early"), top)
+    keys = keys.filter("n > top.n AND n_early > 0").select("key", F.col("top.component").alias("top"), F.expr("n_early < n - top.n").alias("few"))
+    leads = F.when(F.col("few"), F.col("early")).otherwise(F.col("component") != F.col("top"))
     return rows.join(keys, "key").select("key", "id", "component", leads.alias("leads"))
 
 
@@ -284,15 +308,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialize(known.unionByName(more))
 
     links = materialize(links.unionByName(_similar(pairs, sketches, sets)))
-    rows = rows.filter("id != first").select("key", "id")
-    for turn in itertools.count(1):
-        group = components(links).select(F.col("node").alias("id"), "component")
-        rows = rows.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        rows = materialize(_split_leaders(rows, turn))
-        if rows.isEmpty():
-            break
-        links = materialize(links.unionByName(_similar(_with_leaders(rows, sketches), sketches, sets)))
-        rows = rows.filter("NOT leads").select("key", "id")
+    group = materialize(components(links).select(F.col("node").alias("id"), "component"))
+    rows = rows.select("key", "id").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    ends = [F.min("component").alias("low"), F.max("component").alias("high")]
+    apart = rows.groupBy("key").agg(*ends).filter("low != high").select("key")
+    open_ids = rows.join(apart, "key", "left_semi").select("id", "component").distinct()
+    pairs = _with_leaders(materialize(_lead(materialize(_rare_shingles(sets.join(open_ids, "id"))))), sketches)
+    links = materialize(links.unionByName(_similar(pairs, sketches, sets)))
+    group = components(links).select(F.col("node").alias("id"), "component")
 
     joined = sketched.join(first, same, "left").withColumn("id", F.coalesce("id", "doc_id"))
     return joined.join(group, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
