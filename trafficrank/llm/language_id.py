@@ -60,34 +60,41 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 
 
 class LanguageModel:
-    """Automata of all languages in one table.
+    """Automata of all languages in one numbering of states.
 
-    Row ``state * width + symbol`` holds twice the row of the next state, plus 1
-    if the phrase had to end before this byte.
+    Most states know a single next byte; ``only`` and ``then`` hold it and the state
+    after it.  The others come first and have a row in ``table``: entry ``state *
+    width + symbol`` is twice the next state, plus 1 if the phrase had to end before
+    this byte.  A table of all states would take several times the memory of every task.
     """
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
         texts = [plain(" ".join(samples[x]).encode()) for x in self.languages]
         used = sorted(set().union(*texts))
-        self.pad = len(used) + 1
-        self.width = len(used) + 2
+        self.width = len(used) + 1
         self.symbols = np.full(256, len(used), dtype=np.uint8)
         self.symbols[used] = np.arange(len(used))
-        tables, self.starts, at = [], [], 0
-        for text in texts:
-            moves = suffix_automaton(text)
-            rows = (np.arange(len(moves)) + at) * self.width
-            table = np.full((len(moves), self.width), -1, dtype=np.int64)
-            states = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
-            read = np.fromiter((b for m in moves for b in m), dtype=np.int64, count=len(states))
-            table[states, self.symbols[read]] = rows[np.fromiter((s for m in moves for s in m.values()), np.int64, len(states))]
-            again = np.where(table[0] >= 0, table[0], rows[0])
-            table = np.where(table >= 0, 2 * table, 2 * again + 1)
-            table[:, self.pad] = 2 * rows
-            tables.append(table.astype(np.int32))
-            self.starts.append(rows[0])
-            at += len(moves)
+        automata = [suffix_automaton(text) for text in texts]
+        # a start always has a row, since phrases begin anew from it
+        forks = [np.array([k == 0 or len(m) != 1 for k, m in enumerate(moves)]) for moves in automata]
+        self.forks = sum(int(fork.sum()) for fork in forks)
+        self.only = np.full(sum(map(len, automata)), 255, dtype=np.uint8)
+        self.then = np.zeros(len(self.only), dtype=np.int32)
+        tables, self.starts, row, lone = [], [], 0, self.forks
+        for moves, fork in zip(automata, forks):
+            names = np.where(fork, row + np.cumsum(fork) - 1, lone + np.cumsum(~fork) - 1)
+            states = np.repeat(names, [len(m) for m in moves])
+            read = self.symbols[np.fromiter((b for m in moves for b in m), dtype=np.int64, count=len(states))]
+            after = names[np.fromiter((s for m in moves for s in m.values()), np.int64, len(states))]
+            single = states >= self.forks
+            self.only[states[single]], self.then[states[single]] = read[single], after[single]
+            table = np.full((int(fork.sum()), self.width), -1, dtype=np.int32)
+            table[states[~single] - row, read[~single]] = after[~single]
+            again = np.where(table[0] >= 0, table[0], row)
+            tables.append(np.where(table >= 0, 2 * table, 2 * again + 1).astype(np.int32))
+            self.starts.append(row)
+            row, lone = row + len(table), lone + len(moves) - len(table)
         self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
         self.bits = np.array([math.log2(len(t) + 2) + BYTE_BITS for t in texts])
 
@@ -102,15 +109,20 @@ class LanguageModel:
         owners, begin, size = owners[order], begin[order], size[order]
         symbols = self.symbols[PLAIN[texts.data]]
         lanes = np.searchsorted(-size, -np.arange(BLOCK), side="left")
-        rows = np.repeat(np.array(self.starts, dtype=np.int32)[:, None], len(owners), axis=1)
-        phrases = np.ones(rows.shape, dtype=np.int32)
+        starts = np.array(self.starts, dtype=np.int32)[:, None]
+        states = np.repeat(starts, len(owners), axis=1)
+        phrases = np.ones(states.shape, dtype=np.int32)
         for step in range(BLOCK):
             n = lanes[step]
             if not n:
                 break
-            found = self.table[rows[:, :n] + symbols[begin[:n] + step]]
+            state, symbol = states[:, :n], symbols[begin[:n] + step]
+            lone = state >= self.forks
+            # a state with a single next byte ends the phrase at any other one
+            found = self.table[np.where(lone, starts, state) * self.width + symbol] | lone
+            found = np.where(self.only[state] == symbol, 2 * self.then[state], found)
             phrases[:, :n] += found & 1
-            rows[:, :n] = found >> 1
+            states[:, :n] = found >> 1
         total = np.stack([np.bincount(owners, p, minlength=len(texts)) for p in phrases])
         return total * self.bits[:, None]
 

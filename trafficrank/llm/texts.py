@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+#: Bytes of text looked at at once; their words and lines take many times that meanwhile.
+SLICE_BYTES = 1 << 20
 _TEXT = "__text"
 
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
