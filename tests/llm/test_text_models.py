@@ -4,7 +4,7 @@ the corpus pipeline."""
 import random
 
 import corpus_pipeline
-from conftest import sample
+from samples import sample
 from trafficrank.llm.language_id import identify, learn_languages
 from trafficrank.llm.toxicity import learn_toxicity, score_toxicity
 

@@ -3,7 +3,7 @@ sample folder and on the folder of odd rows (NULLs, repeats, repeated keys)."""
 
 import pytest
 
-from conftest import sample
+from samples import sample
 from compare import differences, duck
 from trafficrank import jobs
 from trafficrank.operators import comparison, insights, preference, quality, ranking, rollups, suffixes, traffic, weighting

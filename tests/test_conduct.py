@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from builders import interval_rows
 from compare import differences, duck
-from conftest import sample
+from samples import sample
 
 from trafficrank import jobs
 from trafficrank.operators.conduct import REGULAR_REQUESTS_SQL, client_conduct, colluding_groups, pair_slots, regular_requests

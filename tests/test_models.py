@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from builders import access_rows, interval_rows, trends_rows
-from conftest import sample
+from samples import sample
 from trafficrank import jobs
 from trafficrank.operators import models
 from trafficrank.operators.conduct import client_conduct

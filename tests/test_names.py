@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sample
+from samples import sample
 from trafficrank import jobs
 from trafficrank.functions.addresses import is_valid_ip
 from trafficrank.functions.names import is_valid_name, normal_name

@@ -45,7 +45,7 @@ def test_hot_ballots_match_window_ballots(spark):
 
 
 def test_ranking_does_not_depend_on_partitioning(spark):
-    from conftest import sample
+    from samples import sample
     from trafficrank import jobs
 
     root = sample("sf0.01")
@@ -63,7 +63,7 @@ def test_ranking_does_not_depend_on_partitioning(spark):
 
 
 def test_ranking_ignores_repeated_rows_and_row_order(spark):
-    from conftest import sample
+    from samples import sample
     from trafficrank.operators.ranking import daily_ranking
     from trafficrank.sources.tables import read_table
 
@@ -105,7 +105,7 @@ def test_number_rows_property(spark):
 
 
 def test_busy_clients_of_the_sample_number_the_same_either_way(spark):
-    from conftest import sample
+    from samples import sample
     from trafficrank.operators.ranking import daily_stages
     from trafficrank.sources.tables import read_table
 

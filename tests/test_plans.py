@@ -1,7 +1,7 @@
 """Physical plans: filters and column pruning reach the scan, no Python
 runs in the ranking, and no step funnels a whole day into one partition."""
 
-from conftest import sample
+from samples import sample
 from trafficrank import jobs
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import differences, duck
-from conftest import ROOT, sample
+from samples import ROOT, sample
 from trafficrank import jobs
 from trafficrank.daily_job import arguments
 from trafficrank.operators import rollups

@@ -185,7 +185,7 @@ def test_mathematical_tie_breaks_alphabetically(spark):
 
 
 def test_weights_lie_in_unit_interval(spark):
-    from conftest import sample
+    from samples import sample
     from trafficrank import jobs
 
     w = jobs.client_weights(spark, sample("sf0.001"))

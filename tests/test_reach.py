@@ -4,7 +4,7 @@ up for the test."""
 import pytest
 from builders import at, log_rows
 from compare import duck
-from conftest import sample
+from samples import sample
 
 from trafficrank import jobs
 from trafficrank.operators.reach import REACH_SQL, client_summaries, reach_by_range

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import sample
+from samples import sample
 from trafficrank import jobs
 from trafficrank.functions.time import utc_pdate
 from trafficrank.operators.rollups import LOG_COLUMNS
